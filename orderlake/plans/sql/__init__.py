@@ -9,14 +9,82 @@ from __future__ import annotations
 
 from importlib import resources
 
+from orderlake.functions.text import WHITESPACE
+
+# The trim character set as a DuckDB string expression.
+WS_SQL = "(" + " || ".join(f"chr({ord(c)})" for c in WHITESPACE) + ")"
+
+# Shared fragments, substituted for {{silver}} and {{facts}}: the cleaned
+# orders (complete rows, newest version per order ID, normalised) and the
+# order facts projected from them.
+SILVER_SQL = """(
+  SELECT event_id, order_id, customer_id, product_id,
+    upper(trim(product_name, {{ws}})) AS product_name,
+    upper(trim(category, {{ws}})) AS category,
+    CASE WHEN isnan(unit_price) OR isinf(unit_price) THEN NULL ELSE CAST(unit_price AS DECIMAL(38,9)) END AS unit_price,
+    quantity,
+    CASE WHEN isnan(total_amount) OR isinf(total_amount) THEN NULL ELSE CAST(total_amount AS DECIMAL(38,9)) END AS total_amount,
+    rating,
+    trim(review_text, {{ws}}) AS review_text,
+    trim(customer_city, {{ws}}) AS customer_city,
+    upper(trim(payment_method, {{ws}})) AS payment_method,
+    event_timestamp,
+    CAST(event_timestamp AT TIME ZONE 'UTC' AS DATE) AS order_date,
+    ingestion_timestamp,
+    ingestion_source
+  FROM raw_orders
+  WHERE order_id IS NOT NULL AND event_timestamp IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY order_id ORDER BY ingestion_timestamp DESC, event_timestamp DESC, event_id DESC) = 1
+)"""
+
+FACTS_SQL = """(
+  SELECT order_id, customer_id, product_id, category, order_date, unit_price, quantity,
+         total_amount, rating, review_text, payment_method, customer_city
+  FROM {{silver}}
+)"""
+
+
+# Review scoring over a relation with order_id, customer_id, rating and
+# review_text: substituted for {{scored}} (every cleaned order) and
+# {{capped}} (the 50 smallest order IDs).
+_SCORE_SELECT = """SELECT order_id, customer_id, rating, review_text,
+    CASE WHEN rating >= 4 OR contains(t, 'amazing') OR contains(t, 'exceeded') OR contains(t, 'fantastic')
+           THEN 'POSITIVE'
+         WHEN rating <= 2 OR contains(t, 'terrible') OR contains(t, 'damaged') OR contains(t, 'disappointed')
+           THEN 'NEGATIVE'
+         ELSE 'NEUTRAL' END AS ai_sentiment,
+    CAST(CASE WHEN rating >= 4 OR contains(t, 'amazing') OR contains(t, 'exceeded') OR contains(t, 'fantastic')
+           THEN 0.95
+         WHEN rating <= 2 OR contains(t, 'terrible') OR contains(t, 'damaged') OR contains(t, 'disappointed')
+           THEN 0.92
+         ELSE 0.80 END AS DOUBLE) AS ai_confidence_score,
+    CASE WHEN contains(t, 'suspicious') OR contains(t, 'refund') OR (rating = 1 AND contains(t, 'stopped working'))
+         THEN 'SUSPICIOUS' ELSE 'NORMAL' END AS anomaly_flag,
+    CASE WHEN contains(t, 'suspicious') OR contains(t, 'refund') OR (rating = 1 AND contains(t, 'stopped working'))
+         THEN 'High risk refund demand or transaction flag' ELSE 'Standard transaction pattern' END AS anomaly_reason,
+    'rules-v1' AS model_version
+  FROM (SELECT order_id, customer_id, coalesce(rating, 3) AS rating, coalesce(review_text, '') AS review_text,
+               lower(coalesce(review_text, '')) AS t
+        FROM {source})"""
+
+SCORED_SQL = "(" + _SCORE_SELECT.replace("{source}", "{{silver}}") + ")"
+CAPPED_SQL = "(" + _SCORE_SELECT.replace("{source}", "(SELECT * FROM {{silver}} ORDER BY order_id LIMIT 50)") + ")"
+
+
+def expand(text: str) -> str:
+    for token, sql in (("{{scored}}", SCORED_SQL), ("{{capped}}", CAPPED_SQL), ("{{facts}}", FACTS_SQL)):
+        text = text.replace(token, sql)
+    return text.replace("{{silver}}", SILVER_SQL).replace("{{ws}}", WS_SQL)
+
 
 def load(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return expand(resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
 
 
 def load_all() -> dict[str, str]:
     out = {}
     for entry in resources.files(__package__).iterdir():
         if entry.name.endswith(".sql"):
-            out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+            out[entry.name[: -len(".sql")]] = expand(entry.read_text(encoding="utf-8"))
     return dict(sorted(out.items()))
