@@ -49,3 +49,21 @@ def rules_vs_audit_agreement(audits: DataFrame, bronze: DataFrame) -> DataFrame:
         .groupBy("label_kind", "human_label", "rule_label")
         .agg(F.count(F.lit(1)).alias("n_audits"))
     )
+
+
+def sample_orders_for_audit(silver: DataFrame, k: int = 20, seed: int = 0) -> DataFrame:
+    """Up to ``k`` reviewed orders per order date, each equally likely.
+
+    Every order gets a pseudo-random key from (seed, order ID); the ``k``
+    smallest keys of a date form a uniform sample. Spark evaluates the
+    per-date top-k before the shuffle, so a busy date never moves whole.
+    """
+    eligible = silver.where(F.col("review_text").isNotNull() & (F.col("review_text") != ""))
+    key = F.xxhash64(F.lit(seed), F.col("order_id"))
+    w = Window.partitionBy("order_date").orderBy(key, F.col("order_id"))
+    return (
+        eligible.select("order_id", "order_date")
+        .withColumn("_rn", F.row_number().over(w))
+        .where(F.col("_rn") <= k)
+        .drop("_rn")
+    )
