@@ -9,6 +9,7 @@ changed: the date a changed order now lands on and the date it left.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,40 +21,56 @@ from orderlake.sources.sinks import clustered
 DAILY_MEASURES = DAILY_SALES_COLUMNS[2:]
 
 
-def changed_orders(stored: DataFrame, new_bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(winning new versions that replace or add an order, stored rows they displace).
+def changed_rows(
+    stored: DataFrame, candidates: DataFrame, key: str, version: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """(winning candidate rows that replace or add a key, stored rows they displace).
 
-    A new row wins when it ranks above the stored row of its order by load
-    time, then event time, then event ID; re-applying an already merged batch
-    therefore changes nothing.
+    ``candidates`` hold at most one row per key. A candidate wins when it
+    ranks above the stored row of its key by the ``version`` columns (all
+    descending); a candidate equal in version to the stored row changes
+    nothing, so re-applying a merged batch is a no-op.
     """
-    candidates = cleaning.normalize_orders(cleaning.latest_order_version(new_bronze)).select(*SILVER_COLUMNS)
-    hit = stored.join(candidates.select("order_id"), "order_id", "left_semi").select(*SILVER_COLUMNS)
+    columns = stored.columns
+    hit = stored.join(candidates.select(key), key, "left_semi")
     ranked = cleaning.latest_per_key(
-        hit.withColumn("_stored", F.lit(True)).unionByName(candidates.withColumn("_stored", F.lit(False)))
+        hit.withColumn("_stored", F.lit(True)).unionByName(candidates.select(*columns).withColumn("_stored", F.lit(False))),
+        keys=(key,),
+        order_by=cleaning.version_rank(version),
     )
     winners = ranked.where(~F.col("_stored")).drop("_stored")
-    # A stored row identical in version to the winner means nothing changed.
-    same = ["order_id", "event_id", "ingestion_timestamp", "event_timestamp"]
+    same = [key, *version]
     winners = winners.join(hit.select(*same), same, "left_anti")
-    displaced = hit.join(winners.select("order_id"), "order_id", "left_semi")
+    displaced = hit.join(winners.select(key), key, "left_semi")
     return winners, displaced
 
 
-def merge_orders(stored: DataFrame, new_bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new content of the touched order dates, the touched dates).
+def merge_rows(
+    stored: DataFrame, candidates: DataFrame, key: str, version: Sequence[str], partition_col: str
+) -> tuple[DataFrame, DataFrame]:
+    """(new content of the touched partitions, the touched partition values).
 
-    Writing the content over exactly the touched dates (and clearing touched
-    dates left with no rows) yields the table a full rebuild would give.
+    Writing the content over exactly the touched partitions (and clearing
+    touched partitions left with no rows) gives the table a full rebuild
+    would give.
     """
-    winners, displaced = changed_orders(stored, new_bronze)
-    touched = winners.select("order_date").union(displaced.select("order_date")).distinct()
-    kept = (
-        stored.join(touched, "order_date", "left_semi")
-        .join(winners.select("order_id"), "order_id", "left_anti")
+    winners, displaced = changed_rows(stored, candidates, key, version)
+    touched = winners.select(partition_col).union(displaced.select(partition_col)).distinct()
+    kept = stored.join(touched, partition_col, "left_semi").join(winners.select(key), key, "left_anti")
+    return kept.unionByName(winners).select(*stored.columns), touched
+
+
+def silver_candidates(new_bronze: DataFrame) -> DataFrame:
+    """The newest complete version per order within a bronze batch, normalised."""
+    return cleaning.normalize_orders(cleaning.latest_order_version(new_bronze)).select(*SILVER_COLUMNS)
+
+
+def merge_orders(stored: DataFrame, new_bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge a bronze batch into stored silver: (touched-date content, touched dates)."""
+    return merge_rows(
+        stored.select(*SILVER_COLUMNS), silver_candidates(new_bronze), "order_id", cleaning.VERSION_ORDER,
+        "order_date",
     )
-    content = kept.unionByName(winners).select(*SILVER_COLUMNS)
-    return content, touched
 
 
 def write_touched_dates(
