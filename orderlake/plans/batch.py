@@ -210,3 +210,41 @@ def rules_vs_audit_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     from orderlake.operators import audits
 
     return audits.rules_vs_audit_agreement(read_audits(configure(spark), data_dir), _bronze(spark, data_dir))
+
+
+# -- approximate aggregates, models and segments ---------------------------------
+
+def approx_daily_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from orderlake.operators import approx
+
+    return approx.approx_daily_unique_customers(_facts(spark, data_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from orderlake.operators import approx
+
+    return approx.approx_order_value_quantiles(_facts(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    from orderlake.operators import approx
+
+    return approx.top_products(_facts(spark, data_dir))
+
+
+def review_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from orderlake.operators import models
+
+    return models.review_sentiment_model(_bronze(spark, data_dir), read_audits(spark, data_dir), seed=42)
+
+
+def suspicious_review_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from orderlake.operators import models
+
+    return models.suspicious_review_model(_bronze(spark, data_dir), read_audits(spark, data_dir), seed=42)
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from orderlake.operators import segments
+
+    return segments.customer_segments(_facts(spark, data_dir), k=4, seed=42)
