@@ -1,24 +1 @@
--- Means are rounded half away from zero from the exact quotient, using
--- integer nano-units: floor((200*s + 1e9*n) / (2e9*n)) hundredths.
-WITH g AS (
-  SELECT order_date, category,
-    count(DISTINCT order_id) AS total_orders,
-    count(DISTINCT customer_id) AS unique_customers,
-    CAST(sum(quantity) AS BIGINT) AS total_units_sold,
-    CAST(sum(total_amount) AS DECIMAL(38,9)) AS total_revenue,
-    sum(CAST(total_amount * 1000000000 AS HUGEINT)) AS s_amt,
-    count(total_amount) AS n_amt,
-    CAST(sum(rating) AS HUGEINT) AS s_rat,
-    count(rating) AS n_rat
-  FROM {{facts}}
-  GROUP BY order_date, category
-)
-SELECT order_date, category, total_orders, unique_customers, total_units_sold, total_revenue,
-  CASE WHEN n_amt > 0 THEN
-    CAST(sign(s_amt) * ((200 * abs(s_amt) + 1000000000 * n_amt) // (2000000000 * n_amt)) AS DECIMAL(38,0))
-      * CAST(0.01 AS DECIMAL(3,2))
-  END :: DECIMAL(38,9) AS avg_order_value,
-  CASE WHEN n_rat > 0 THEN
-    CAST(sign(s_rat) * ((200 * abs(s_rat) + n_rat) // (2 * n_rat)) AS DOUBLE) / 100
-  END AS avg_customer_rating
-FROM g
+SELECT * FROM {{daily}}

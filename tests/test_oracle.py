@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from orderlake.plans import batch
+from orderlake.plans import batch, loads
 from orderlake.plans.sql import load_all
 from tests.compare import assert_same
 
-QUERY_MODULES = [batch]
+QUERY_MODULES = [batch, loads]
 
 
 def find_query(name):
