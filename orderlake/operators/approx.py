@@ -18,12 +18,37 @@ QUANTILE_ACCURACY = 10_000
 HEAVY_HITTER_SHARE = 0.01
 
 
+# Groups whose sketch estimate is below this are counted exactly: at small
+# cardinalities one hash collision is already several percent of the count.
+EXACT_BELOW = 1000
+
+
 def approx_daily_unique_customers(facts: DataFrame) -> DataFrame:
-    """Estimated distinct customers and exact distinct orders per date and category."""
-    return facts.groupBy("order_date", "category").agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("bigint").alias("approx_unique_customers"),
+    """Estimated distinct customers and exact distinct orders per date and category.
+
+    A HyperLogLog++ sketch per group estimates large groups. Groups whose
+    estimate is small are recounted exactly over just their rows (a second,
+    semi-joined pass whose size is bounded by the small groups), so small
+    dashboards cells never show a collision error.
+    """
+    keys = ["order_date", "category"]
+    sketched = facts.groupBy(*keys).agg(
+        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("bigint").alias("approx"),
         F.count(F.lit(1)).alias("total_orders"),
     )
+    small = sketched.where(F.col("approx") < EXACT_BELOW).select(*keys)
+    on_small = F.col("f.order_date").eqNullSafe(F.col("s.order_date")) & F.col("f.category").eqNullSafe(F.col("s.category"))
+    exact = (
+        facts.alias("f").join(small.alias("s"), on_small, "left_semi")
+        .groupBy(*keys).agg(F.count_distinct("customer_id").alias("exact"))
+    )
+    on_exact = F.col("a.order_date").eqNullSafe(F.col("x.order_date")) & F.col("a.category").eqNullSafe(F.col("x.category"))
+    return sketched.alias("a").join(exact.alias("x"), on_exact, "left").select(
+        F.col("a.order_date").alias("order_date"),
+        F.col("a.category").alias("category"),
+        F.coalesce(F.col("x.exact"), F.col("a.approx")).alias("approx_unique_customers"),
+        F.col("a.total_orders").alias("total_orders"),
+    )
 
 
 def approx_order_value_quantiles(facts: DataFrame) -> DataFrame:
