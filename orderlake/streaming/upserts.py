@@ -23,6 +23,7 @@ from orderlake.streaming.common import bronze_stream, with_trigger
 
 SILVER, DAILY, SCORES, WINDOWS = "orders_cleaned", "agg_daily_sales", "ai_enriched_reviews", "event_windows"
 WINDOW_COLUMNS = ["window_start", "window_end", "n_events", "n_orders", "gross_amount"]
+NO_EVENT_DATE = "1900-01-01"
 EVENT_STORE_COLUMNS = ["event_id", "order_id", "total_amount", "event_timestamp", "ingestion_timestamp", "event_date"]
 
 
@@ -138,10 +139,11 @@ def start_window_stream(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         latest = Window.partitionBy("event_id").orderBy(F.col("ingestion_timestamp").desc())
+        # Events whose latest copy has no event time are stored too, under a
+        # placeholder date, so they still displace an older timed copy.
         candidates = (
             batch.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1")
-            .where(F.col("event_timestamp").isNotNull())
-            .withColumn("event_date", F.to_date("event_timestamp"))
+            .withColumn("event_date", F.coalesce(F.to_date("event_timestamp"), F.lit(NO_EVENT_DATE).cast("date")))
             .select(*EVENT_STORE_COLUMNS)
         )
         stored = read_or_empty(s, events_path, candidates)
@@ -151,7 +153,10 @@ def start_window_stream(
         if touched.isEmpty():
             return
         incremental.write_touched_dates(s, content, touched, events_path, EVENT_STORE_COLUMNS, "event_date")
-        store = s.read.parquet(events_path).join(touched, "event_date", "left_semi")
+        store = (
+            s.read.parquet(events_path).join(touched, "event_date", "left_semi")
+            .where(F.col("event_timestamp").isNotNull())
+        )
         counts = window_counts(store).withColumn("event_date", F.to_date("window_start"))
         incremental.write_touched_dates(s, counts, touched, windows_path, [*WINDOW_COLUMNS, "event_date"],
                                         "event_date")
