@@ -74,6 +74,32 @@ def enrich_reviews(silver: DataFrame, limit: int | None = None, model_version: s
     return scored.withColumn("model_version", F.lit(model_version)).select(*SCORED_REVIEW_COLUMNS)
 
 
+def score_in_place(df: DataFrame, model_version: str = MODEL_VERSION) -> DataFrame:
+    """Add the five score columns computed from the row's own rating and text.
+
+    Scoring every cleaned order and joining the scores back to the facts on
+    order ID gives exactly this, since both come from the same cleaned rows;
+    scoring in place saves recomputing silver and the join's shuffle.
+    """
+    text, rating = default_text(F.col("review_text")), default_rating(F.col("rating"))
+    sentiment, confidence = sentiment_columns(text, rating)
+    flag, reason = anomaly_columns(text, rating)
+    return df.select(
+        "*", sentiment.alias("ai_sentiment"), confidence.alias("ai_confidence_score"), flag.alias("anomaly_flag"),
+        reason.alias("anomaly_reason"), F.lit(model_version).alias("model_version"),
+    )
+
+
+def breakdown_of_scored(scored_facts: DataFrame) -> DataFrame:
+    """The sentiment breakdown over facts that already carry their scores."""
+    return scored_facts.groupBy("order_date", "category", "payment_method", "ai_sentiment", "anomaly_flag").agg(
+        F.count("order_id").alias("total_orders"),
+        F.sum("total_amount").cast(MONEY).alias("total_revenue"),
+        F.avg("rating").alias("avg_rating"),
+        F.avg("ai_confidence_score").alias("avg_ai_confidence"),
+    )
+
+
 def orders_with_reviews(facts: DataFrame, scores: DataFrame, scores_bounded: bool = False) -> DataFrame:
     """Left join of every fact row to its review scores on order ID.
 
@@ -94,18 +120,16 @@ def sentiment_breakdown(facts: DataFrame, scores: DataFrame, scores_bounded: boo
     Counts are of joined rows (a duplicated score row counts twice); means
     are unrounded; unscored orders form null-sentiment groups.
     """
-    joined = orders_with_reviews(facts, scores, scores_bounded)
-    return joined.groupBy("order_date", "category", "payment_method", "ai_sentiment", "anomaly_flag").agg(
-        F.count("order_id").alias("total_orders"),
-        F.sum("total_amount").cast(MONEY).alias("total_revenue"),
-        F.avg("rating").alias("avg_rating"),
-        F.avg("ai_confidence_score").alias("avg_ai_confidence"),
-    )
+    return breakdown_of_scored(orders_with_reviews(facts, scores, scores_bounded))
 
 
 def daily_review_sentiment(scores: DataFrame, silver: DataFrame) -> DataFrame:
     """Per order date: counts by sentiment and flag, and the mean confidence."""
-    dated = scores.join(silver.select("order_id", "order_date"), "order_id", "inner")
+    return daily_sentiment_of_dated(scores.join(silver.select("order_id", "order_date"), "order_id", "inner"))
+
+
+def daily_sentiment_of_dated(dated: DataFrame) -> DataFrame:
+    """Daily sentiment counts over scored rows that carry their order date."""
     s = F.col("ai_sentiment")
     return dated.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("n_orders"),
@@ -122,6 +146,12 @@ def suspicious_orders_by_customer(facts: DataFrame, scores: DataFrame) -> DataFr
     joined = facts.select("order_id", "customer_id", "total_amount").where(F.col("customer_id").isNotNull()).join(
         scores.select("order_id", "anomaly_flag"), "order_id", "inner"
     )
+    return suspicious_of_scored(joined)
+
+
+def suspicious_of_scored(joined: DataFrame) -> DataFrame:
+    """Per customer with a suspicious order, over facts carrying their flag."""
+    joined = joined.where(F.col("customer_id").isNotNull())
     hit = F.col("anomaly_flag") == SUSPICIOUS
     per_customer = joined.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_orders"),
