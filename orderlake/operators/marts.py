@@ -137,3 +137,21 @@ def catalog_price_check(facts: DataFrame, catalog: DataFrame) -> DataFrame:
         "max_unit_price",
         F.coalesce("n_above_list", F.lit(0)).cast("bigint").alias("n_above_list"),
     )
+
+
+def catalog_category_sales(facts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Daily orders, units and revenue by the catalogue's category.
+
+    Orders are classified by the clean catalogue category of their product
+    rather than the category typed into the event; products missing from
+    the catalogue (or orders without a product) form the null group. The
+    catalogue side is small, and adaptive execution broadcasts it once its
+    size is measured.
+    """
+    listed = catalog.select("product_id", F.col("category").alias("catalog_category"))
+    joined = facts.join(listed, "product_id", "left")
+    return joined.groupBy("order_date", "catalog_category").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.sum("quantity").alias("total_units"),
+        F.sum("total_amount").cast(MONEY).alias("total_revenue"),
+    )

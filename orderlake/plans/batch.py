@@ -255,3 +255,8 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     from orderlake.operators import segments
 
     return segments.customer_segments(_facts(spark, data_dir), k=4, seed=42)
+
+
+def catalog_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales by the catalogue's clean category."""
+    return marts.catalog_category_sales(_facts(spark, data_dir), read_catalog(spark, data_dir))
