@@ -17,11 +17,17 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the session settings every job relies on."""
+    """Apply the session settings every job relies on.
+
+    Besides UTC and adaptive execution this makes sure the SparkContext has
+    a checkpoint folder (the shared one), which ``DataFrame.checkpoint()``
+    needs.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    shared_root(spark)
     return spark
 
 
@@ -36,17 +42,17 @@ def build_session(app_name: str = "orderlake", master: str | None = None) -> Spa
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and checkpoints.
 
-    Read from ``spark.checkpoint.dir``; when it is unset (a local session)
-    a new private folder is created and recorded in the session.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    When neither is set (a local session) a new private folder is created
+    and registered as the context's checkpoint folder.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="orderlake-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(root)
+    elif not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
