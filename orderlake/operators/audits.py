@@ -35,8 +35,15 @@ def rule_labels(events: DataFrame) -> DataFrame:
 
 
 def rules_vs_audit_agreement(audits: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Confusion counts of human labels against rule labels, per label kind."""
-    events = rule_labels(latest_event_copies(bronze.select("event_id", "ingestion_timestamp", "rating", "review_text")))
+    """Confusion counts of human labels against rule labels, per label kind.
+
+    Bronze is first reduced to audited events with a semi-join, so only
+    their copies are ranked; the ranking reuses the join's partitioning.
+    """
+    audited = bronze.select("event_id", "ingestion_timestamp", "rating", "review_text").join(
+        audits.select("event_id").distinct(), "event_id", "left_semi"
+    )
+    events = rule_labels(latest_event_copies(audited))
     matched = audits.select("event_id", "sentiment_label", "risk_label").join(events, "event_id", "inner")
     pairs = F.array(
         F.struct(F.lit("sentiment").alias("label_kind"), F.col("sentiment_label").alias("human_label"),

@@ -43,12 +43,15 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and checkpoints.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    When neither is set (a local session) a new private folder is created
-    and registered as the context's checkpoint folder.
+    When neither is set on a local session, a new private folder is created
+    and registered as the context's checkpoint folder; on a cluster the
+    setting is required, since a machine-local folder would not be shared.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="orderlake-")
         context.setCheckpointDir(root)
     elif not context.getCheckpointDir():
