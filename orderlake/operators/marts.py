@@ -95,12 +95,17 @@ def top_customers_by_revenue(facts: DataFrame, k: int = 100) -> DataFrame:
 
 
 def unknown_products(facts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Ordered product IDs absent from the catalogue (exact match)."""
-    ids = catalog.select("product_id")
-    missing = facts.where(F.col("product_id").isNotNull()).join(ids, "product_id", "left_anti")
-    return missing.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("n_orders"), F.sum("total_amount").cast(MONEY).alias("revenue")
+    """Ordered product IDs absent from the catalogue (exact match).
+
+    Orders are counted per product before the anti-join, so a product that
+    holds a large share of the orders reaches the join as one row per task.
+    """
+    per_product = (
+        facts.where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("n_orders"), F.sum("total_amount").cast(MONEY).alias("revenue"))
     )
+    return per_product.join(catalog.select("product_id"), "product_id", "left_anti")
 
 
 def amount_consistency_check(facts: DataFrame) -> DataFrame:
@@ -149,9 +154,13 @@ def catalog_category_sales(facts: DataFrame, catalog: DataFrame) -> DataFrame:
     size is measured.
     """
     listed = catalog.select("product_id", F.col("category").alias("catalog_category"))
-    joined = facts.join(listed, "product_id", "left")
+    # One row per (day, product) meets the catalogue, not every order.
+    per_product = facts.groupBy("order_date", "product_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("u"), F.sum("total_amount").alias("r")
+    )
+    joined = per_product.join(listed, "product_id", "left")
     return joined.groupBy("order_date", "catalog_category").agg(
-        F.count(F.lit(1)).alias("n_orders"),
-        F.sum("quantity").alias("total_units"),
-        F.sum("total_amount").cast(MONEY).alias("total_revenue"),
+        F.sum("n").alias("n_orders"),
+        F.sum("u").alias("total_units"),
+        F.sum("r").cast(MONEY).alias("total_revenue"),
     )

@@ -1,10 +1,11 @@
 """Writers: partitioned and clustered Parquet tables, bronze appends, JSONL.
 
-A partitioned table is range-partitioned on (day, clustering columns) before
-it is written: one busy day is spread over several tasks instead of landing
-in one, every task writes few day folders, and rows come out sorted by the
-clustering columns inside each file so Parquet min/max statistics can skip
-row groups.
+A partitioned table is rebalanced on its day column before it is written:
+adaptive execution then sizes the write tasks from the measured data,
+splitting a heavy day over several tasks and merging light days into one,
+so each task writes few day folders with files near the advisory size.
+Within each task rows are sorted by day and the clustering columns, so
+Parquet min/max statistics let readers skip row groups.
 """
 
 from __future__ import annotations
@@ -22,9 +23,8 @@ JSON_WRITE_OPTIONS = {
 
 
 def clustered(df: DataFrame, partition_by: str, cluster_by: Sequence[str] = ()) -> DataFrame:
-    """Range-partition on the layout columns and sort within each task."""
-    keys = [partition_by, *cluster_by]
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    """Rebalance on the day column (skew-split by adaptive execution) and sort within each task."""
+    return df.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *cluster_by)
 
 
 def write_table(
