@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""Expected-result SQL (DuckDB dialect) stating what some queries return.
 
 Each ``<query>.sql`` file here computes the same result as the query of that
 name directly over the input tables, registered as views under their table

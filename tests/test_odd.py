@@ -1,4 +1,4 @@
-"""Every query with reference SQL also agrees on the odd tables (nulls, repeats)."""
+"""Every query with expected-result SQL also agrees on the odd tables (nulls, repeats)."""
 
 from __future__ import annotations
 
@@ -9,13 +9,13 @@ import pytest
 from orderlake.plans.sql import load_all
 from tests.compare import assert_same
 from tests.conftest import data_root
-from tests.test_oracle import find_query
+from tests.test_sql_agreement import find_query
 
 CASES = sorted(load_all().items())
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_odd_tables_match_reference_sql(spark, name, sql):
+def test_odd_tables_match_expected_sql(spark, name, sql):
     odd = os.path.join(data_root(), "odd")
     fn = find_query(name)
     if fn is None:

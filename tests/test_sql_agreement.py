@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns exactly what that SQL returns."""
+"""Every query that has expected-result SQL returns exactly what that SQL returns."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ CASES = sorted(load_all().items())
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql):
+def test_matches_expected_sql(spark, sf001, name, sql):
     fn = find_query(name)
     if fn is None:
         pytest.skip(f"{name} is checked elsewhere")
