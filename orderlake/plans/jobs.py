@@ -132,6 +132,29 @@ def read_bronze_at(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_table_at(spark, lake.path("raw_orders"), BRONZE_STORED)
 
 
+def bronze_loaded_since(spark: SparkSession, lake: Lake, cutoff: dt.datetime) -> DataFrame:
+    """Bronze rows loaded at or after ``cutoff``, in the 16 bronze columns.
+
+    The filter on the ``ingestion_date`` partition column prunes every older
+    load folder before any file is opened; the exact time filter then trims
+    the first day.
+    """
+    rows = read_bronze_at(spark, lake).where(
+        (F.col("ingestion_date") >= F.to_date(F.lit(cutoff).cast("timestamp")))
+        & (F.col("ingestion_timestamp") >= F.lit(cutoff).cast("timestamp"))
+    )
+    return rows.select(*BRONZE_COLUMNS)
+
+
+def bronze_loaded_before(spark: SparkSession, lake: Lake, cutoff: dt.datetime) -> DataFrame:
+    """Bronze rows loaded before ``cutoff`` (older load folders only)."""
+    rows = read_bronze_at(spark, lake).where(
+        (F.col("ingestion_date") <= F.to_date(F.lit(cutoff).cast("timestamp")))
+        & (F.col("ingestion_timestamp") < F.lit(cutoff).cast("timestamp"))
+    )
+    return rows.select(*BRONZE_COLUMNS)
+
+
 def ingest_and_refresh(lines: DataFrame, messages: DataFrame, lake: Lake, load_time: dt.datetime) -> DataFrame:
     """Load the buffer and the broker backlog into bronze, then refresh everything.
 

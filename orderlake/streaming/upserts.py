@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from orderlake.operators import incremental, marts, reviews
+from orderlake.operators import incremental, reviews
 from orderlake.schemas import DAILY_SALES_COLUMNS, SCORED_REVIEW_COLUMNS, SILVER_COLUMNS
 from orderlake.sources.lake import Lake
 from orderlake.streaming.common import bronze_stream, with_trigger

@@ -42,3 +42,22 @@ def test_scan_prunes_columns(spark, sf001):
 
 def test_capped_scores_are_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in plan_text(batch.customer_sentiment_breakdown_capped(spark, sf001))
+
+
+def test_recent_loads_prune_old_partitions(spark, sf0001):
+    import datetime as dt
+
+    from orderlake.plans import jobs
+    from orderlake.sources.lake import Lake
+    from orderlake.sources.sinks import append_bronze
+    from orderlake.sources.tables import read_bronze
+    from pyspark.sql import functions as F
+
+    lake = Lake.fresh(spark, "test-prune")
+    bronze = read_bronze(spark, sf0001)
+    append_bronze(bronze.withColumn("ingestion_date", F.to_date("ingestion_timestamp")), lake.path("raw_orders"))
+    cutoff = jobs.latest_load_time(bronze) - dt.timedelta(days=7)
+    recent = jobs.bronze_loaded_since(spark, lake, cutoff)
+    plan = plan_text(recent)
+    assert "PartitionFilters: [isnotnull(ingestion_date" in plan
+    assert recent.count() == bronze.where(F.col("ingestion_timestamp") >= F.lit(cutoff)).count()
