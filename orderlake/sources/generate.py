@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlake.schemas import EVENT_COLUMNS
 
@@ -63,11 +64,17 @@ def generate_order_events(
     n_products = products.count()
     if n_products == 0:
         raise ValueError("the product catalogue is empty")
-    indexed = products.withColumn(
-        "_product", (F.row_number().over(Window.orderBy("product_id")) - 1).cast("int")
-    )
     if n_products <= BROADCAST_CATALOG_ROWS:
-        indexed = F.broadcast(indexed)
+        # A catalogue of bounded size: number it in one task and broadcast it.
+        indexed = F.broadcast(
+            products.withColumn("_product", (F.row_number().over(Window.orderBy("product_id")) - 1).cast("int"))
+        )
+    else:
+        # A larger catalogue: a distributed sort, then dense numbering by
+        # zipWithIndex (per-partition counts, then offsets), joined by shuffle.
+        ordered = products.orderBy("product_id")
+        schema = T.StructType([*ordered.schema.fields, T.StructField("_product", T.IntegerType())])
+        indexed = spark.createDataFrame(ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], int(pair[1]))), schema)
     reviews = F.array(*[F.struct(F.lit(r).cast("bigint").alias("r"), F.lit(t).alias("t")) for r, t in REVIEWS])
     rows = spark.range(n).select(
         "id",

@@ -31,3 +31,13 @@ def test_generator(spark, sf0001):
         assert r.event_timestamp >= dt.datetime(2025, 1, 1)
     other = generate_order_events(spark, catalog, n=50, seed=6, start=START)
     assert {r.event_id for r in other.collect()}.isdisjoint({r.event_id for r in rows})
+
+
+def test_large_catalogue_path_gives_the_same_draw_distribution(spark, sf0001, monkeypatch):
+    from orderlake.sources import generate as gen
+
+    catalog = read_catalog(spark, sf0001)
+    small = generate_order_events(spark, catalog, n=500, seed=9, start=START)
+    monkeypatch.setattr(gen, "BROADCAST_CATALOG_ROWS", 10)
+    large = gen.generate_order_events(spark, catalog, n=500, seed=9, start=START)
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
