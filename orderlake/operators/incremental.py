@@ -24,24 +24,27 @@ DAILY_MEASURES = DAILY_SALES_COLUMNS[2:]
 def changed_rows(
     stored: DataFrame, candidates: DataFrame, key: str, version: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """(winning candidate rows that replace or add a key, stored rows they displace).
-
-    ``candidates`` hold at most one row per key. A candidate wins when it
-    ranks above the stored row of its key by the ``version`` columns (all
-    descending); a candidate equal in version to the stored row changes
-    nothing, so re-applying a merged batch is a no-op.
+    """(candidate rows to write, stored rows to remove).
+
+    ``candidates`` hold at most one row per key. Stored rows of the
+    candidates' keys and the candidates are ranked together by the
+    ``version`` columns (all descending), a stored row winning a tie, so
+    re-applying a merged batch writes nothing. Every stored row of those keys
+    that is not the final winner is removed: the replaced version of a
+    changed row, and also a stale copy left behind by an interrupted earlier
+    attempt, which a retry therefore heals.
     """
     columns = stored.columns
     hit = stored.join(candidates.select(key), key, "left_semi")
-    ranked = cleaning.latest_per_key(
-        hit.withColumn("_stored", F.lit(True)).unionByName(candidates.select(*columns).withColumn("_stored", F.lit(False))),
-        keys=(key,),
-        order_by=cleaning.version_rank(version),
+    both = hit.withColumn("_stored", F.lit(True)).unionByName(
+        candidates.select(*columns).withColumn("_stored", F.lit(False))
+    )
+    final = cleaning.latest_per_key(
+        both, keys=(key,), order_by=[*cleaning.version_rank(version), F.col("_stored").desc()]
     )
-    winners = ranked.where(~F.col("_stored")).drop("_stored")
-    same = [key, *version]
-    winners = winners.join(hit.select(*same), same, "left_anti")
-    displaced = hit.join(winners.select(key), key, "left_semi")
+    winners = final.where(~F.col("_stored")).drop("_stored")
+    kept = final.where(F.col("_stored")).select(key, *version)
+    displaced = hit.join(kept, [key, *version], "left_anti")
     return winners, displaced
 
 
@@ -56,7 +59,8 @@ def merge_rows(
     """
     winners, displaced = changed_rows(stored, candidates, key, version)
     touched = winners.select(partition_col).union(displaced.select(partition_col)).distinct()
-    kept = stored.join(touched, partition_col, "left_semi").join(winners.select(key), key, "left_anti")
+    removed = displaced.select(key, *version, partition_col)
+    kept = stored.join(touched, partition_col, "left_semi").join(removed, [key, *version, partition_col], "left_anti")
     return kept.unionByName(winners).select(*stored.columns), touched
 
 

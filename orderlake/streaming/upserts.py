@@ -35,7 +35,21 @@ def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
         return like.limit(0)
 
 
-def merge_batch_into_silver(batch: DataFrame, lake: Lake) -> DataFrame | None:
+def logged_touched(spark: SparkSession, touched: DataFrame, lake: Lake, batch_id: int) -> DataFrame:
+    """This batch's touched dates, merged with those logged by an earlier attempt.
+
+    The dates are written to a small per-batch log before any table is
+    modified, so when a batch is retried after a failure the downstream
+    tables are still refreshed for every date the first attempt touched.
+    """
+    log = f"{lake.path('merge_log')}/batch_id={batch_id}"
+    previous = read_or_empty(spark, log, touched)
+    merged = touched.unionByName(previous).distinct().checkpoint()
+    merged.write.mode("overwrite").parquet(log)
+    return merged
+
+
+def merge_batch_into_silver(batch: DataFrame, lake: Lake, batch_id: int) -> DataFrame | None:
     """Merge one bronze batch into silver; returns the touched dates (materialised)."""
     spark = batch.sparkSession
     path = lake.path(SILVER)
@@ -43,7 +57,7 @@ def merge_batch_into_silver(batch: DataFrame, lake: Lake) -> DataFrame | None:
     stored = read_or_empty(spark, path, candidates)
     content, touched = incremental.merge_rows(stored, candidates, "order_id", incremental.cleaning.VERSION_ORDER,
                                               "order_date")
-    touched = touched.checkpoint()
+    touched = logged_touched(spark, touched.checkpoint(), lake, batch_id)
     if touched.isEmpty():
         return None
     incremental.write_touched_dates(spark, content, touched, path, SILVER_COLUMNS, "order_date",
@@ -80,7 +94,7 @@ def start_silver_stream(
     """Keep silver current from the bronze stream, plus daily sales and/or scores."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_batch_into_silver(batch, lake)
+        touched = merge_batch_into_silver(batch, lake, batch_id)
         if touched is None:
             return
         if DAILY in maintain:

@@ -54,3 +54,23 @@ def test_daily_refresh_equals_rebuild(spark):
     expected = marts.build_daily_sales(marts.build_order_facts(cleaning.clean_orders(bronze_rows(spark, BASE + BATCH))))
     assert_rows_equal(daily.collect(), expected.collect())
     assert "order_date=2024-01-01" not in _dates(lake.path("agg_daily_sales"))
+
+
+def test_retry_heals_an_interrupted_merge(spark):
+    """A moved order whose old date was not cleared is fixed by re-running the batch."""
+    from orderlake.operators import incremental
+    from orderlake.schemas import SILVER_COLUMNS
+    from orderlake.sources.sinks import read_table_at
+
+    lake = Lake.fresh(spark, "test-retry")
+    jobs.publish_silver(bronze_rows(spark, BASE), lake)
+    path = lake.path("orders_cleaned")
+    stored = read_table_at(spark, path, SILVER_COLUMNS)
+    content, touched = incremental.merge_orders(stored, bronze_rows(spark, BATCH))
+    # Interrupted attempt: the winners' dates are written, the emptied date is not cleared.
+    content.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("order_date").parquet(path)
+    assert read_table_at(spark, path, SILVER_COLUMNS).where("order_id = 'A'").count() == 2
+    healed = jobs.merge_orders_incremental(bronze_rows(spark, BATCH), lake)
+    rebuilt = cleaning.clean_orders(bronze_rows(spark, BASE + BATCH))
+    assert_rows_equal(healed.collect(), rebuilt.collect())
