@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from orderlake.operators import cleaning, marts
 from orderlake.schemas import DAILY_SALES_COLUMNS, SILVER_COLUMNS
@@ -48,6 +49,24 @@ def changed_rows(
     return winners, displaced
 
 
+def merge_plan(
+    stored: DataFrame, candidates: DataFrame, key: str, version: Sequence[str], partition_col: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(rows to write, (key, version, partition) of rows to remove, touched partitions)."""
+    winners, displaced = changed_rows(stored, candidates, key, version)
+    touched = winners.select(partition_col).union(displaced.select(partition_col)).distinct()
+    return winners, displaced.select(key, *version, partition_col), touched
+
+
+def merged_content(
+    stored: DataFrame, winners: DataFrame, removed: DataFrame, touched: DataFrame, key: str,
+    version: Sequence[str], partition_col: str,
+) -> DataFrame:
+    """Full new content of the touched partitions: kept stored rows plus the winners."""
+    kept = stored.join(touched, partition_col, "left_semi").join(removed, [key, *version, partition_col], "left_anti")
+    return kept.unionByName(winners.select(*stored.columns)).select(*stored.columns)
+
+
 def merge_rows(
     stored: DataFrame, candidates: DataFrame, key: str, version: Sequence[str], partition_col: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -57,16 +76,24 @@ def merge_rows(
     touched partitions left with no rows) gives the table a full rebuild
     would give.
     """
-    winners, displaced = changed_rows(stored, candidates, key, version)
-    touched = winners.select(partition_col).union(displaced.select(partition_col)).distinct()
-    removed = displaced.select(key, *version, partition_col)
-    kept = stored.join(touched, partition_col, "left_semi").join(removed, [key, *version, partition_col], "left_anti")
-    return kept.unionByName(winners).select(*stored.columns), touched
+    winners, removed, touched = merge_plan(stored, candidates, key, version, partition_col)
+    return merged_content(stored, winners, removed, touched, key, version, partition_col), touched
 
 
-def silver_candidates(new_bronze: DataFrame) -> DataFrame:
-    """The newest complete version per order within a bronze batch, normalised."""
-    return cleaning.normalize_orders(cleaning.latest_order_version(new_bronze)).select(*SILVER_COLUMNS)
+def logged_merge(
+    spark: SparkSession, stored: DataFrame, candidates: DataFrame, key: str, version: Sequence[str],
+    partition_col: str, log_path: str,
+) -> tuple[DataFrame, DataFrame]:
+    """``merge_rows`` whose touched partitions are first recorded in a per-batch log.
+
+    A retried batch reads the log of its earlier attempt, so it rewrites
+    (and refreshes downstream) every partition that attempt may have
+    modified, with content computed for all of them.
+    """
+    winners, removed, touched = merge_plan(stored, candidates, key, version, partition_col)
+    touched = logged_touched(spark, touched.checkpoint(), log_path)
+    content = merged_content(stored, winners, removed, touched, key, version, partition_col)
+    return content, touched
 
 
 def merge_orders(stored: DataFrame, new_bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -77,6 +104,11 @@ def merge_orders(stored: DataFrame, new_bronze: DataFrame) -> tuple[DataFrame, D
     )
 
 
+def silver_candidates(new_bronze: DataFrame) -> DataFrame:
+    """The newest complete version per order within a bronze batch, normalised."""
+    return cleaning.normalize_orders(cleaning.latest_order_version(new_bronze)).select(*SILVER_COLUMNS)
+
+
 def write_touched_dates(
     spark: SparkSession, content: DataFrame, touched: DataFrame, path: str, table_columns: list[str],
     partition_col: str, cluster_by: tuple[str, ...] = (),
@@ -119,6 +151,24 @@ def write_touched_dates(
     spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
+def logged_touched(spark: SparkSession, touched: DataFrame, log_path: str) -> DataFrame:
+    """A batch's touched dates, merged with those logged by an earlier attempt.
+
+    The dates are written to a small per-batch log before any table is
+    modified, so when a batch is retried after a failure the downstream
+    tables are still refreshed for every date the first attempt touched.
+    """
+    try:
+        previous = spark.read.schema(touched.schema).parquet(log_path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        previous = touched.limit(0)
+    merged = touched.unionByName(previous).distinct().checkpoint()
+    merged.write.mode("overwrite").parquet(log_path)
+    return merged
+
+
 def daily_sales_for_dates(silver: DataFrame, dates: DataFrame) -> DataFrame:
     """Daily sales recomputed over the orders of the given dates only."""
     facts = marts.build_order_facts(silver.join(dates, "order_date", "left_semi"))

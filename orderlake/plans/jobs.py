@@ -191,34 +191,46 @@ def latest_load_time(bronze: DataFrame) -> dt.datetime:
     return bronze.agg(F.max("ingestion_timestamp")).first()[0]
 
 
-def merge_orders_incremental(new_bronze: DataFrame, lake: Lake) -> DataFrame:
-    """Upsert a batch of bronze rows into the stored silver table.
+def batch_label(new_bronze: DataFrame) -> str:
+    """A stable name for a bronze batch: its first and last load time and row count."""
+    row = new_bronze.agg(
+        F.min(F.unix_micros("ingestion_timestamp")), F.max(F.unix_micros("ingestion_timestamp")), F.count(F.lit(1))
+    ).first()
+    return f"{row[0]}-{row[1]}-{row[2]}"
 
-    Only order dates whose rows change are rewritten, including the old date
-    of a moved order; the result equals a full rebuild over all rows, and
-    merging the same batch again changes nothing.
-    """
+
+def _merge_into_silver(new_bronze: DataFrame, lake: Lake) -> DataFrame:
+    """Merge a batch into stored silver; returns the touched dates (logged per batch)."""
     spark = new_bronze.sparkSession
     path = lake.path("orders_cleaned")
     stored = read_table_at(spark, path, SILVER_COLUMNS)
-    content, touched = incremental.merge_orders(stored, new_bronze)
-    touched = touched.checkpoint()
+    log = f"{lake.path('merge_log')}/batch={batch_label(new_bronze)}"
+    content, touched = incremental.logged_merge(
+        spark, stored, incremental.silver_candidates(new_bronze), "order_id", cleaning.VERSION_ORDER, "order_date", log
+    )
     incremental.write_touched_dates(spark, content, touched, path, SILVER_COLUMNS, "order_date",
                                     ("category", "customer_id"))
-    return read_table_at(spark, path, SILVER_COLUMNS)
+    return touched
+
+
+def merge_orders_incremental(new_bronze: DataFrame, lake: Lake) -> DataFrame:
+    """Upsert a batch of bronze rows into the stored silver table.
+
+    Only order dates whose rows change are rewritten, including the old date
+    of a moved order; the result equals a full rebuild over all rows, and
+    merging the same batch again changes nothing (or, after an interrupted
+    attempt, finishes its work).
+    """
+    _merge_into_silver(new_bronze, lake)
+    return read_table_at(new_bronze.sparkSession, lake.path("orders_cleaned"), SILVER_COLUMNS)
 
 
 def refresh_daily_sales_incremental(new_bronze: DataFrame, lake: Lake) -> DataFrame:
     """Merge a bronze batch into silver, then recompute daily sales of touched dates only."""
     spark = new_bronze.sparkSession
-    silver_path, daily_path = lake.path("orders_cleaned"), lake.path("agg_daily_sales")
-    stored = read_table_at(spark, silver_path, SILVER_COLUMNS)
-    content, touched = incremental.merge_orders(stored, new_bronze)
-    touched = touched.checkpoint()
-    incremental.write_touched_dates(spark, content, touched, silver_path, SILVER_COLUMNS, "order_date",
-                                    ("category", "customer_id"))
-    silver = read_table_at(spark, silver_path, SILVER_COLUMNS)
+    touched = _merge_into_silver(new_bronze, lake)
+    silver = read_table_at(spark, lake.path("orders_cleaned"), SILVER_COLUMNS)
     daily = incremental.daily_sales_for_dates(silver, touched)
-    incremental.write_touched_dates(spark, daily, touched, daily_path, DAILY_SALES_COLUMNS, "order_date",
-                                    ("category",))
-    return read_table_at(spark, daily_path, DAILY_SALES_COLUMNS)
+    incremental.write_touched_dates(spark, daily, touched, lake.path("agg_daily_sales"), DAILY_SALES_COLUMNS,
+                                    "order_date", ("category",))
+    return read_table_at(spark, lake.path("agg_daily_sales"), DAILY_SALES_COLUMNS)

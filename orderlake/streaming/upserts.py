@@ -35,29 +35,16 @@ def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
         return like.limit(0)
 
 
-def logged_touched(spark: SparkSession, touched: DataFrame, lake: Lake, batch_id: int) -> DataFrame:
-    """This batch's touched dates, merged with those logged by an earlier attempt.
-
-    The dates are written to a small per-batch log before any table is
-    modified, so when a batch is retried after a failure the downstream
-    tables are still refreshed for every date the first attempt touched.
-    """
-    log = f"{lake.path('merge_log')}/batch_id={batch_id}"
-    previous = read_or_empty(spark, log, touched)
-    merged = touched.unionByName(previous).distinct().checkpoint()
-    merged.write.mode("overwrite").parquet(log)
-    return merged
-
-
 def merge_batch_into_silver(batch: DataFrame, lake: Lake, batch_id: int) -> DataFrame | None:
     """Merge one bronze batch into silver; returns the touched dates (materialised)."""
     spark = batch.sparkSession
     path = lake.path(SILVER)
     candidates = incremental.silver_candidates(batch)
     stored = read_or_empty(spark, path, candidates)
-    content, touched = incremental.merge_rows(stored, candidates, "order_id", incremental.cleaning.VERSION_ORDER,
-                                              "order_date")
-    touched = logged_touched(spark, touched.checkpoint(), lake, batch_id)
+    log = f"{lake.path('merge_log')}/batch_id={batch_id}"
+    content, touched = incremental.logged_merge(
+        spark, stored, candidates, "order_id", incremental.cleaning.VERSION_ORDER, "order_date", log
+    )
     if touched.isEmpty():
         return None
     incremental.write_touched_dates(spark, content, touched, path, SILVER_COLUMNS, "order_date",
@@ -161,9 +148,9 @@ def start_window_stream(
             .select(*EVENT_STORE_COLUMNS)
         )
         stored = read_or_empty(s, events_path, candidates)
-        content, touched = incremental.merge_rows(stored, candidates, "event_id", ["ingestion_timestamp"],
-                                                  "event_date")
-        touched = touched.checkpoint()
+        log = f"{lake.path('merge_log')}/batch_id={batch_id}"
+        content, touched = incremental.logged_merge(s, stored, candidates, "event_id", ["ingestion_timestamp"],
+                                                    "event_date", log)
         if touched.isEmpty():
             return
         incremental.write_touched_dates(s, content, touched, events_path, EVENT_STORE_COLUMNS, "event_date")

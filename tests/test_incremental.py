@@ -54,6 +54,11 @@ def test_daily_refresh_equals_rebuild(spark):
     expected = marts.build_daily_sales(marts.build_order_facts(cleaning.clean_orders(bronze_rows(spark, BASE + BATCH))))
     assert_rows_equal(daily.collect(), expected.collect())
     assert "order_date=2024-01-01" not in _dates(lake.path("agg_daily_sales"))
+    # Running the same batch again (its touched dates are logged) keeps every row.
+    again = jobs.refresh_daily_sales_incremental(bronze_rows(spark, BATCH), lake)
+    assert_rows_equal(again.collect(), expected.collect())
+    silver = cleaning.clean_orders(bronze_rows(spark, BASE + BATCH))
+    assert_rows_equal(spark.read.parquet(lake.path("orders_cleaned")).select(*silver.columns).collect(), silver.collect())
 
 
 def test_retry_heals_an_interrupted_merge(spark):
