@@ -120,7 +120,7 @@ def write_touched_dates(
     ``INSERT OVERWRITE ... PARTITION`` of no rows. The new content is
     checkpointed first so the overwrite never reads the files it replaces.
     """
-    staged = content.checkpoint()
+    staged = content.select(*table_columns).checkpoint()
     (
         clustered(staged, partition_col, cluster_by)
         .write.mode("overwrite")
