@@ -41,3 +41,19 @@ def test_export_reads_back_losslessly(spark, sf0001):
     assert len(parsed) == len(rows)
     for row in rows:
         assert parsed[row.order_id] == row.asDict()
+
+
+def test_jsonl_keeps_microseconds_and_nulls(spark, sf0001):
+    from orderlake.schemas import BRONZE_SCHEMA
+    from orderlake.session import fresh_dir
+    from orderlake.sources.sinks import write_jsonl
+
+    bronze = batch._bronze(spark, sf0001)
+    path = fresh_dir(spark, "test-jsonl")
+    write_jsonl(bronze, path)
+    back = spark.read.schema(BRONZE_SCHEMA).option("allowNonNumericNumbers", "true").json(path)
+    got = sorted((tuple(r) for r in back.collect()), key=repr)
+    want = sorted((tuple(r) for r in bronze.collect()), key=repr)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert all(_same(x, y) for x, y in zip(g, w)), (g, w)
