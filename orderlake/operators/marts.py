@@ -124,14 +124,20 @@ def amount_consistency_check(facts: DataFrame) -> DataFrame:
 
 
 def catalog_price_check(facts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Charged prices per catalogue product against its list price."""
+    """Charged prices per catalogue product against its list price.
+
+    Orders are first counted per (product, charged price), so the catalogue
+    join sees one row per distinct price instead of one per order.
+    """
     listed = catalog.select("product_id", "list_price")
-    sold = facts.select("product_id", "unit_price").join(listed, "product_id", "inner")
+    prices = facts.groupBy("product_id", "unit_price").agg(F.count(F.lit(1)).alias("n"))
+    sold = prices.join(listed, "product_id", "inner")
+    above = F.col("unit_price") > F.col("list_price").try_cast(MONEY)
     stats = sold.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("n_orders"),
+        F.sum("n").alias("n_orders"),
         F.min("unit_price").alias("min_unit_price"),
         F.max("unit_price").alias("max_unit_price"),
-        F.count(F.when(F.col("unit_price") > F.col("list_price").try_cast(MONEY), True)).alias("n_above_list"),
+        F.sum(F.when(above, F.col("n")).otherwise(F.lit(0))).alias("n_above_list"),
     )
     out = listed.join(stats, "product_id", "left")
     return out.select(
