@@ -120,3 +120,30 @@ def sample_orders_for_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     silver = cleaning.clean_orders(read_bronze(spark, data_dir))
     return audit_ops.sample_orders_for_audit(silver, k=20, seed=7)
+
+
+def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the cleaned order table: by order date, sorted by category and customer."""
+    configure(spark)
+    return jobs.publish_silver(read_bronze(spark, data_dir), Lake.fresh(spark))
+
+
+def build_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the fact table: by order date, sorted by product and customer."""
+    configure(spark)
+    silver = cleaning.clean_orders(read_bronze(spark, data_dir))
+    return jobs.publish_facts(silver, Lake.fresh(spark))
+
+
+def build_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the product dimension table."""
+    configure(spark)
+    silver = cleaning.clean_orders(read_bronze(spark, data_dir))
+    return jobs.publish_dimension(silver, Lake.fresh(spark))
+
+
+def build_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the daily sales table."""
+    configure(spark)
+    facts = marts.build_order_facts(cleaning.clean_orders(read_bronze(spark, data_dir)))
+    return jobs.publish_daily_sales(facts, Lake.fresh(spark))

@@ -8,7 +8,8 @@ from orderlake.plans import batch, loads
 from orderlake.plans.sql import load_all
 from tests.compare import assert_same
 
-QUERY_MODULES = [batch, loads]
+# Publishing versions (loads) first: they write the table and return it read back.
+QUERY_MODULES = [loads, batch]
 
 
 def find_query(name):
