@@ -72,3 +72,13 @@ def test_silver_stream_is_order_independent(spark):
     assert {r.order_date.isoformat() for r in daily.collect()} == {"2024-01-01", "2024-01-03"}
     assert daily.where(F.col("order_date") == "2024-01-01").first().total_orders == 1
     assert upserts.read_scores(spark, lake).count() == 2
+
+
+def test_rewriting_a_load_replaces_only_its_folders(spark):
+    work = fresh_dir(spark, "test-write-load")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "x int, y string")
+    files.write_load(rows.withColumn("load_id", F.lit(7)), work, ("load_id",))
+    files.write_load(rows.withColumn("load_id", F.lit(7)), work, ("load_id",))  # a re-run batch
+    files.write_load(rows.limit(1).withColumn("load_id", F.lit(8)), work, ("load_id",))
+    counts = {r.load_id: r["count"] for r in spark.read.parquet(work).groupBy("load_id").count().collect()}
+    assert counts == {7: 2, 8: 1}
