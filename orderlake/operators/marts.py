@@ -170,3 +170,25 @@ def catalog_category_sales(facts: DataFrame, catalog: DataFrame) -> DataFrame:
         F.sum("u").alias("total_units"),
         F.sum("r").cast(MONEY).alias("total_revenue"),
     )
+
+
+def late_revenue_share(silver: DataFrame, after_days: int = 1) -> DataFrame:
+    """Per order date: revenue of the current order versions, and the share
+    that was loaded more than ``after_days`` days after the end of that date.
+
+    A high share means the day's dashboard figures kept changing long after
+    the day closed; it sizes how long daily figures stay provisional.
+    """
+    day_end = F.timestamp_add("DAY", F.lit(1 + after_days), F.col("order_date").cast("timestamp"))
+    late = F.col("ingestion_timestamp") >= day_end
+    per_day = silver.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.count(F.when(late, True)).alias("n_late_orders"),
+        F.sum("total_amount").cast(MONEY).alias("total_revenue"),
+        F.sum(F.when(late, F.col("total_amount"))).cast(MONEY).alias("late_revenue"),
+    )
+    share = F.when(
+        F.col("total_revenue") != 0,
+        F.coalesce("late_revenue", F.lit(0)).cast("double") / F.col("total_revenue").cast("double"),
+    )
+    return per_day.withColumn("late_revenue_share", share)

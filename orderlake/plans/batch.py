@@ -260,3 +260,8 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales by the catalogue's clean category."""
     return marts.catalog_category_sales(_facts(spark, data_dir), read_catalog(spark, data_dir))
+
+
+def late_event_restatement_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order date, how much of its final revenue was loaded over a day late."""
+    return marts.late_revenue_share(_silver(spark, data_dir), after_days=1)
