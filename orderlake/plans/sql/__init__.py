@@ -157,14 +157,20 @@ PARSED_LINES_SQL = f"""(
            WHEN coalesce(json_type(line, '$.event_id'), 'NULL') = 'NULL' THEN 'missing_event_id'
            WHEN NOT ({_TYPE_CHECKS}) THEN 'bad_type'
       END AS reason
-    FROM (SELECT *, trim(line, {{{{ws}}}}) = '' AS blank FROM event_lines)
+    FROM (SELECT *, trim(line, {{{{ws}}}}) = '' AS blank FROM {{lines}})
   )
 )"""
 
 
+def parsed_of(relation: str) -> str:
+    """The line classification and parse over any relation with a ``line`` column."""
+    return PARSED_LINES_SQL.replace("{lines}", relation)
+
+
 def expand(text: str) -> str:
     """Substitute the shared fragments; ``{{x_of:rel}}`` applies fragment x to relation rel."""
-    text = text.replace("{{parsed_lines}}", PARSED_LINES_SQL)
+    text = text.replace("{{parsed_lines}}", parsed_of("event_lines"))
+    text = re.sub(r"\{\{parsed_of:(\w+)\}\}", lambda m: parsed_of(m.group(1)), text)
     text = re.sub(r"\{\{(silver_of|facts_of|daily_of):(\w+)\}\}", lambda m: _OF[m.group(1)](m.group(2)), text)
     for token, sql in (
         ("{{scored}}", SCORED_SQL), ("{{capped}}", CAPPED_SQL), ("{{daily}}", daily_of("raw_orders")),

@@ -51,3 +51,9 @@ def test_segments_cover_every_customer(spark, sf001):
     facts = batch.build_order_facts(spark, sf001).where(F.col("customer_id").isNotNull())
     assert seg.count() == facts.select("customer_id").distinct().count()
     assert {r.segment for r in seg.select("segment").distinct().collect()} <= {1, 2, 3, 4}
+
+
+def test_segments_are_reproducible(spark, sf001):
+    first = batch.customer_segments(spark, sf001).select("customer_id", "segment").collect()
+    again = batch.customer_segments(spark, sf001).select("customer_id", "segment").collect()
+    assert sorted(first) == sorted(again)
