@@ -58,12 +58,27 @@ def merge_plan(
     return winners, displaced.select(key, *version, partition_col), touched
 
 
+def in_partitions(touched: DataFrame, partition_col: str):
+    """A filter on the touched partition values, which Spark prunes folders with.
+
+    The touched values are days, so the collected list is bounded by the
+    calendar; a literal ``IN`` list lets the Parquet scan skip every other
+    day folder (a join against the touched frame would read them all).
+    """
+    values = [r[0] for r in touched.select(partition_col).distinct().collect()]
+    if not values:
+        return F.lit(False)
+    return F.col(partition_col).isin(values)
+
+
 def merged_content(
     stored: DataFrame, winners: DataFrame, removed: DataFrame, touched: DataFrame, key: str,
     version: Sequence[str], partition_col: str,
 ) -> DataFrame:
     """Full new content of the touched partitions: kept stored rows plus the winners."""
-    kept = stored.join(touched, partition_col, "left_semi").join(removed, [key, *version, partition_col], "left_anti")
+    kept = stored.where(in_partitions(touched, partition_col)).join(
+        removed, [key, *version, partition_col], "left_anti"
+    )
     return kept.unionByName(winners.select(*stored.columns)).select(*stored.columns)
 
 
@@ -171,7 +186,7 @@ def logged_touched(spark: SparkSession, touched: DataFrame, log_path: str) -> Da
 
 def daily_sales_for_dates(silver: DataFrame, dates: DataFrame) -> DataFrame:
     """Daily sales recomputed over the orders of the given dates only."""
-    facts = marts.build_order_facts(silver.join(dates, "order_date", "left_semi"))
+    facts = marts.build_order_facts(silver.where(in_partitions(dates, "order_date")))
     return marts.build_daily_sales(facts)
 
 

@@ -63,7 +63,9 @@ def refresh_daily_for(touched: DataFrame, lake: Lake) -> None:
 def refresh_scores_for(touched: DataFrame, lake: Lake) -> None:
     """Rescore every order of the touched dates (scores are stored by order date)."""
     spark = touched.sparkSession
-    silver = spark.read.parquet(lake.path(SILVER)).select(*SILVER_COLUMNS).join(touched, "order_date", "left_semi")
+    silver = spark.read.parquet(lake.path(SILVER)).select(*SILVER_COLUMNS).where(
+        incremental.in_partitions(touched, "order_date")
+    )
     scored = reviews.enrich_reviews(silver).join(silver.select("order_id", "order_date"), "order_id")
     incremental.write_touched_dates(spark, scored, touched, lake.path(SCORES),
                                     [*SCORED_REVIEW_COLUMNS, "order_date"], "order_date")
@@ -155,7 +157,7 @@ def start_window_stream(
             return
         incremental.write_touched_dates(s, content, touched, events_path, EVENT_STORE_COLUMNS, "event_date")
         store = (
-            s.read.parquet(events_path).join(touched, "event_date", "left_semi")
+            s.read.parquet(events_path).where(incremental.in_partitions(touched, "event_date"))
             .where(F.col("event_timestamp").isNotNull())
         )
         counts = window_counts(store).withColumn("event_date", F.to_date("window_start"))

@@ -61,3 +61,16 @@ def test_recent_loads_prune_old_partitions(spark, sf0001):
     plan = plan_text(recent)
     assert "PartitionFilters: [isnotnull(ingestion_date" in plan
     assert recent.count() == bronze.where(F.col("ingestion_timestamp") >= F.lit(cutoff)).count()
+
+
+def test_touched_day_refresh_prunes_other_days(spark, sf0001):
+    from orderlake.operators import incremental
+    from orderlake.plans import jobs
+    from orderlake.sources.lake import Lake
+    from orderlake.sources.tables import read_bronze
+
+    lake = Lake.fresh(spark, "test-touched-prune")
+    silver = jobs.publish_silver(read_bronze(spark, sf0001), lake)
+    touched = silver.select("order_date").distinct().limit(2).checkpoint()
+    plan = plan_text(incremental.daily_sales_for_dates(silver, touched))
+    assert "PartitionFilters: [order_date" in plan and " IN (" in plan
