@@ -22,8 +22,21 @@ from orderlake.sources.sinks import clustered
 DAILY_MEASURES = DAILY_SALES_COLUMNS[2:]
 
 
+def stored_versions(stored: DataFrame, keys: DataFrame, key: str, partition_col: str | None) -> DataFrame:
+    """Stored rows of the given keys.
+
+    With a partition column, the days holding those keys are found first
+    from the key column alone (the day comes from the folder name), and full
+    rows are then read only from those days.
+    """
+    if partition_col is None:
+        return stored.join(keys, key, "left_semi")
+    days = stored.select(key, partition_col).join(keys, key, "left_semi").select(partition_col).distinct()
+    return stored.where(in_partitions(days, partition_col)).join(keys, key, "left_semi")
+
+
 def changed_rows(
-    stored: DataFrame, candidates: DataFrame, key: str, version: Sequence[str]
+    stored: DataFrame, candidates: DataFrame, key: str, version: Sequence[str], partition_col: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """(candidate rows to write, stored rows to remove).
 
@@ -36,7 +49,7 @@ def changed_rows(
     attempt, which a retry therefore heals.
     """
     columns = stored.columns
-    hit = stored.join(candidates.select(key), key, "left_semi")
+    hit = stored_versions(stored, candidates.select(key), key, partition_col)
     both = hit.withColumn("_stored", F.lit(True)).unionByName(
         candidates.select(*columns).withColumn("_stored", F.lit(False))
     )
@@ -53,7 +66,7 @@ def merge_plan(
     stored: DataFrame, candidates: DataFrame, key: str, version: Sequence[str], partition_col: str
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(rows to write, (key, version, partition) of rows to remove, touched partitions)."""
-    winners, displaced = changed_rows(stored, candidates, key, version)
+    winners, displaced = changed_rows(stored, candidates, key, version, partition_col)
     touched = winners.select(partition_col).union(displaced.select(partition_col)).distinct()
     return winners, displaced.select(key, *version, partition_col), touched
 
