@@ -52,9 +52,12 @@ def utf8_blocks(column: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYT
         base += len(filled)
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Byte starts and ends of all words, and for each text the index of its first word (one more at the end)."""
-    inside = ~SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte starts and ends of all words, and for each text the index of its first word (one more at the end).
+
+    `breaks` tells for each byte value whether it separates words.
+    """
+    inside = ~breaks[data]
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
