@@ -203,11 +203,11 @@ def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that no rule rejects, with their own columns.
 
-    The rules are learned first; the filter then runs in the same pass that reads the texts.
+    Documents are stored with their counts, so that texts are counted once for learning and filtering.
     """
-    rules = learn_rules(labelled_cells(with_text_counts(docs.select("doc_id", "text")).drop("text"), labels))
-    judged = with_text_counts(docs.select(F.struct("*").alias("row"), F.col("text")))
-    return judged.where(verdict(rules).isNull()).select("row.*")
+    counts = stored(with_text_counts(docs.select(F.struct("*").alias("row"), F.col("text"))).drop("text"), "counted-documents")
+    rules = learn_rules(labelled_cells(counts.withColumn("doc_id", F.col("row.doc_id")), labels))
+    return counts.where(verdict(rules).isNull()).select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
