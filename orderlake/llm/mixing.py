@@ -27,6 +27,9 @@ MAX_REPEATS = 3
 #: A hash has 63 bits: 12 choose the bucket, 12 more the bucket inside it.
 COARSE_SHIFT, FINE_SHIFT, BUCKETS = 51, 39, 4096
 
+#: A plan of at most so many sources (some megabytes) goes to every task; a longer one is joined by shuffling.
+BROADCAST_SOURCES = 50_000
+
 WORD = "[^\\\\x20\\\\x09-\\\\x0D]+"
 
 
@@ -97,9 +100,11 @@ def mixing_plan(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeat
         .groupBy("source")
         .agg(F.coalesce(F.max(F.when(F.col("middle") <= F.col("budget"), F.col("position"))), F.min("position") - 1).alias("last_extra"))
     )
-    return targets.alias("t").join(limits.alias("l"), F.col("t.source").eqNullSafe(F.col("l.source")), "left").select(
+    plan = targets.alias("t").join(limits.alias("l"), F.col("t.source").eqNullSafe(F.col("l.source")), "left").select(
         "t.source", "source_size", "target", "copies", F.coalesce("last_extra", F.lit(-1)).alias("last_extra"),
     )
+    plan = stored(plan, "mixing-plan")
+    return F.broadcast(plan) if plan.count() <= BROADCAST_SOURCES else plan
 
 
 def _with(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
