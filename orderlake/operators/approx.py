@@ -10,45 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation: 1% keeps every estimate well
-# inside a 5% error bound (5 standard deviations).
-DISTINCT_RSD = 0.01
+# A sketch of 2^14 registers: about 0.8 % standard error, and exact for small groups.
+SKETCH_BITS = 14
 # percentile_approx accuracy: rank error at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 HEAVY_HITTER_SHARE = 0.01
 
 
-# Groups whose sketch estimate is below this are counted exactly: at small
-# cardinalities one hash collision is already several percent of the count.
-EXACT_BELOW = 1000
-
-
 def approx_daily_unique_customers(facts: DataFrame) -> DataFrame:
-    """Estimated distinct customers and exact distinct orders per date and category.
-
-    A HyperLogLog++ sketch per group estimates large groups. Groups whose
-    estimate is small are recounted exactly over just their rows (a second,
-    semi-joined pass whose size is bounded by the small groups), so small
-    dashboards cells never show a collision error.
-    """
-    keys = ["order_date", "category"]
-    sketched = facts.groupBy(*keys).agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("bigint").alias("approx"),
+    """Estimated distinct customers and exact orders per date and category, in one pass for groups of any size."""
+    return facts.groupBy("order_date", "category").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", SKETCH_BITS)).alias("approx_unique_customers"),
         F.count(F.lit(1)).alias("total_orders"),
     )
-    small = sketched.where(F.col("approx") < EXACT_BELOW).select(*keys)
-    on_small = F.col("f.order_date").eqNullSafe(F.col("s.order_date")) & F.col("f.category").eqNullSafe(F.col("s.category"))
-    exact = (
-        facts.alias("f").join(small.alias("s"), on_small, "left_semi")
-        .groupBy(*keys).agg(F.count_distinct("customer_id").alias("exact"))
-    )
-    on_exact = F.col("a.order_date").eqNullSafe(F.col("x.order_date")) & F.col("a.category").eqNullSafe(F.col("x.category"))
-    return sketched.alias("a").join(exact.alias("x"), on_exact, "left").select(
-        F.col("a.order_date").alias("order_date"),
-        F.col("a.category").alias("category"),
-        F.coalesce(F.col("x.exact"), F.col("a.approx")).alias("approx_unique_customers"),
-        F.col("a.total_orders").alias("total_orders"),
-    )
 
 
 def approx_order_value_quantiles(facts: DataFrame) -> DataFrame:
@@ -68,9 +42,9 @@ def top_products(facts: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFra
 
     Per-product counts are partial-aggregated before the shuffle, so the
     exchange carries one row per product per task; the counts are exact,
-    which meets any approximation bound. The total is one scalar aggregate.
+    which meets any approximation bound. The total is summed from them
+    within the same query.
     """
-    with_product = facts.where(F.col("product_id").isNotNull())
-    counts = with_product.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_orders"))
-    total = with_product.count()
-    return counts.where(F.col("est_orders") >= F.lit(share * total))
+    counts = facts.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.count(F.lit(1)).alias("est_orders"))
+    total = counts.agg(F.sum("est_orders")).scalar()
+    return counts.where(F.col("est_orders") >= F.lit(share) * total)

@@ -163,8 +163,7 @@ def write_touched_dates(
     if not dates:
         return
     table = f"orderlake_merge_{uuid.uuid4().hex[:12]}"
-    schema = spark.read.parquet(path).schema
-    data_cols = [f for f in schema.fields if f.name != partition_col]
+    data_cols = [f for f in staged.schema.fields if f.name != partition_col]
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(

@@ -113,13 +113,15 @@ def amount_consistency_check(facts: DataFrame) -> DataFrame:
     # decimal(24,9) x decimal(13,0) is decimal(38,9): the product is exact
     # before it is rounded, with no scale dropped by Spark's precision cap.
     product = F.col("unit_price").try_cast("decimal(24,9)") * F.col("quantity").try_cast("decimal(13,0)")
-    expected = F.round(product, 2).cast(MONEY)
+    # Beyond that range the product is taken in floating point; no order is left out.
+    large = F.col("unit_price").cast("double") * F.col("quantity").cast("double")
+    expected = F.coalesce(F.round(product, 2).cast(MONEY), F.round(large, 2).try_cast(MONEY))
     return (
         facts.where(
             F.col("unit_price").isNotNull() & F.col("quantity").isNotNull() & F.col("total_amount").isNotNull()
         )
         .select("order_id", "unit_price", "quantity", "total_amount", expected.alias("expected_amount"))
-        .where(F.col("total_amount") != F.col("expected_amount"))
+        .where(~F.col("total_amount").eqNullSafe(F.col("expected_amount")))
     )
 
 

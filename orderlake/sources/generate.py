@@ -9,28 +9,26 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.schemas import EVENT_COLUMNS
 
-# Seven (rating, review text) pairs: three positive, three negative, one neutral.
+# Seven (rating, review text) pairs, from praise to complaint.
 REVIEWS = (
-    (5, "Fantastic sound and it arrived a day early"),
-    (4, "Solid build, does what it says"),
-    (1, "Stopped working after a week, I want a refund"),
-    (5, "Amazing value, exceeded what I expected"),
-    (2, "Box was damaged and one part was missing"),
-    (3, "It is fine for the price"),
-    (1, "Terrible quality, very disappointed"),
+    (3, "Colour differs a little from the picture"),
+    (5, "My daughter wears the jacket every day"),
+    (2, "The zip jams and the seam is coming loose"),
+    (4, "Easy to assemble, instructions were clear"),
+    (1, "Never switched on, please send the money back"),
+    (4, "Battery lasts the whole weekend"),
+    (3, "Smaller than I thought but usable"),
 )
 # Seven customer cities.
 CITIES = ("Northbridge", "Eastmere", "Pellbrook", "Mirewood", "Stonehaven", "Larkfield", "Westcombe")
 PAYMENT_METHODS = ("CREDIT_CARD", "PAYPAL", "APPLE_PAY", "CRYPTO")
 SOURCE = "synthetic_generator_v1"
-# Largest catalogue that is broadcast to the generator; a bigger one is joined by shuffle.
-BROADCAST_CATALOG_ROWS = 1_000_000
 
 
 def _draw(seed: int, field: str) -> Column:
@@ -64,17 +62,10 @@ def generate_order_events(
     n_products = products.count()
     if n_products == 0:
         raise ValueError("the product catalogue is empty")
-    if n_products <= BROADCAST_CATALOG_ROWS:
-        # A catalogue of bounded size: number it in one task and broadcast it.
-        indexed = F.broadcast(
-            products.withColumn("_product", (F.row_number().over(Window.orderBy("product_id")) - 1).cast("int"))
-        )
-    else:
-        # A larger catalogue: a distributed sort, then dense numbering by
-        # zipWithIndex (per-partition counts, then offsets), joined by shuffle.
-        ordered = products.orderBy("product_id")
-        schema = T.StructType([*ordered.schema.fields, T.StructField("_product", T.IntegerType())])
-        indexed = spark.createDataFrame(ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], int(pair[1]))), schema)
+    # Dense numbers in product order: counts per partition, then offsets. Spark broadcasts a catalogue it measures as small.
+    ordered = products.orderBy("product_id")
+    schema = T.StructType([*ordered.schema.fields, T.StructField("_product", T.IntegerType())])
+    indexed = spark.createDataFrame(ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], int(pair[1]))), schema)
     reviews = F.array(*[F.struct(F.lit(r).cast("bigint").alias("r"), F.lit(t).alias("t")) for r, t in REVIEWS])
     rows = spark.range(n).select(
         "id",

@@ -11,6 +11,8 @@ at-least-once) leaves the same tables: the outcome is exactly-once.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,20 +30,31 @@ EVENT_STORE_COLUMNS = ["event_id", "order_id", "total_amount", "event_timestamp"
 
 
 def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """The stored table at ``path``, or an empty frame shaped like ``like``."""
+    """The stored table at ``path``, or an empty frame shaped like ``like`` if there is none.
+
+    Any other failure is raised: a merge over a table that can't be read would replace its rows.
+    """
     try:
-        return spark.read.parquet(path).select(*like.columns)
-    except AnalysisException:
+        return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return like.limit(0)
 
 
-def merge_batch_into_silver(batch: DataFrame, lake: Lake, batch_id: int) -> DataFrame | None:
+def merge_log(lake: Lake, table: str, checkpoint_dir: str, batch_id: int) -> str:
+    """The log of one batch, apart for each table and each stream (told by its checkpoint)."""
+    stream = hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:12]
+    return f"{lake.path('merge_log')}/{table}-{stream}/batch_id={batch_id}"
+
+
+def merge_batch_into_silver(batch: DataFrame, lake: Lake, batch_id: int, checkpoint_dir: str = "") -> DataFrame | None:
     """Merge one bronze batch into silver; returns the touched dates (materialised)."""
     spark = batch.sparkSession
     path = lake.path(SILVER)
     candidates = incremental.silver_candidates(batch)
     stored = read_or_empty(spark, path, candidates)
-    log = f"{lake.path('merge_log')}/batch_id={batch_id}"
+    log = merge_log(lake, SILVER, checkpoint_dir, batch_id)
     content, touched = incremental.logged_merge(
         spark, stored, candidates, "order_id", incremental.cleaning.VERSION_ORDER, "order_date", log
     )
@@ -83,7 +96,7 @@ def start_silver_stream(
     """Keep silver current from the bronze stream, plus daily sales and/or scores."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_batch_into_silver(batch, lake, batch_id)
+        touched = merge_batch_into_silver(batch, lake, batch_id, checkpoint_dir)
         if touched is None:
             return
         if DAILY in maintain:
@@ -150,7 +163,7 @@ def start_window_stream(
             .select(*EVENT_STORE_COLUMNS)
         )
         stored = read_or_empty(s, events_path, candidates)
-        log = f"{lake.path('merge_log')}/batch_id={batch_id}"
+        log = merge_log(lake, WINDOWS, checkpoint_dir, batch_id)
         content, touched = incremental.logged_merge(s, stored, candidates, "event_id", ["ingestion_timestamp"],
                                                     "event_date", log)
         if touched.isEmpty():

@@ -33,11 +33,8 @@ def test_generator(spark, sf0001):
     assert {r.event_id for r in other.collect()}.isdisjoint({r.event_id for r in rows})
 
 
-def test_large_catalogue_path_gives_the_same_draw_distribution(spark, sf0001, monkeypatch):
-    from orderlake.sources import generate as gen
-
+def test_layout_of_the_catalogue_does_not_matter(spark, sf0001):
     catalog = read_catalog(spark, sf0001)
-    small = generate_order_events(spark, catalog, n=500, seed=9, start=START)
-    monkeypatch.setattr(gen, "BROADCAST_CATALOG_ROWS", 10)
-    large = gen.generate_order_events(spark, catalog, n=500, seed=9, start=START)
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+    one = generate_order_events(spark, catalog, n=500, seed=9, start=START)
+    other = generate_order_events(spark, catalog.repartition(5, "product_name"), n=500, seed=9, start=START)
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, other.collect()))
