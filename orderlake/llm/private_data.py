@@ -102,10 +102,12 @@ INVISIBLE = "­​‌‍⁠﻿"
 DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 _DIGIT = f"(?:{'|'.join(DIGIT_WORDS)}|[0-9]+)"
 _DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
+#: Ends of domain names after which a plain "at" counts as a sign.
+_ENDINGS = "com|org|net|edu|gov|info|io|co|eu|uk|us|de|fr|es|it|nl|ch|at"
 #: What the copy rewrites: invisible characters, bracketed or spelled signs, runs of three or more spelled digits.
 DISGUISE = re.compile(
     rf"(?P<gone>[{INVISIBLE}]+)"
-    rf"|(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|(?<=\w)\s+at\s+(?=[a-z0-9-]+{_DOT}[a-z0-9]))"
+    rf"|(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|(?<=\w)\s+at\s+(?=[a-z0-9-]+{_DOT}(?:[a-z0-9-]+{_DOT})*(?:{_ENDINGS})\b))"
     rf"|(?P<dot>(?<=\w){_DOT}(?=\w))"
     rf"|(?P<plus>\bplus\s+(?={_DIGIT}\b))"
     rf"|(?P<digits>\b(?:{'|'.join(DIGIT_WORDS)})(?:[\s,-]+{_DIGIT}\b){{2,}})",
