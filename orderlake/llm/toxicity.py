@@ -80,9 +80,12 @@ def train(texts: list[str], labels: np.ndarray, steps: int = STEPS, seed: int =
     words, windows, index = _joined(texts)
     filled = np.flatnonzero(np.diff(index))
     owner = np.repeat(np.arange(len(texts)), np.diff(index))
-    pairs = np.unique(np.stack([np.repeat(owner, windows.shape[1]), np.append(words.hashes, 0).view(np.int64)[windows.reshape(-1) - 1]]), axis=1)
-    hashes, counts = np.unique(pairs[1].view(np.uint64), return_counts=True)
-    network = Network(hashes[(counts >= MIN_DOCUMENTS) & (hashes != 0)], seed)
+    in_texts = np.zeros(len(words.hashes) + 1)
+    for a, b in zip(index[:-1], index[1:]):
+        in_texts[np.unique(windows[a:b])] += 1
+    hashes, number = np.unique(words.hashes, return_inverse=True)
+    counts = np.bincount(number, in_texts[1:], len(hashes))
+    network = Network(hashes[counts >= MIN_DOCUMENTS], seed)
     adam, rng = Adam(network, RATE), np.random.default_rng(seed)
     by_label = [filled[labels[filled] == label] for label in (0, 1)]
     if not len(by_label[0]) or not len(by_label[1]):
