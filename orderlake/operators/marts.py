@@ -59,22 +59,15 @@ def executive_sales_kpis(daily: DataFrame) -> DataFrame:
     )
 
 
-def product_sales_summary(facts: DataFrame, dim: DataFrame) -> DataFrame:
-    """Sales totals per dimension product, aggregated before the join."""
-    totals = facts.groupBy("product_id").agg(
+def product_sales_summary(silver: DataFrame) -> DataFrame:
+    """Name, category and sales totals per product ID (null is a group), in one aggregation."""
+    return silver.groupBy("product_id").agg(
+        F.max("product_name").alias("product_name"),
+        F.max("category").alias("category"),
         F.count(F.lit(1)).alias("n_orders"),
         F.sum("quantity").alias("total_units"),
         F.sum("total_amount").cast(MONEY).alias("total_revenue"),
     )
-    joined = dim.join(totals, dim["product_id"].eqNullSafe(totals["product_id"]), "left")
-    return joined.select(
-        dim["product_id"],
-        dim["product_name"],
-        dim["category"],
-        F.coalesce(totals["n_orders"], F.lit(0)).cast("bigint").alias("n_orders"),
-        totals["total_units"],
-        totals["total_revenue"],
-    )
 
 
 def top_customers_by_revenue(facts: DataFrame, k: int = 100) -> DataFrame:

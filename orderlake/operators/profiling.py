@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import trim_upper
-from orderlake.operators.cleaning import drop_incomplete
+from orderlake.operators.cleaning import VERSION_ORDER, drop_incomplete
 
 
 def _seconds_between(later: str, earlier: str):
@@ -61,21 +61,21 @@ def order_versions(bronze: DataFrame) -> DataFrame:
     )
 
 
-def moved_orders(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """Orders whose complete versions span several event dates, with the kept date."""
-    spans = (
+def moved_orders(bronze: DataFrame) -> DataFrame:
+    """Orders whose complete versions span several event dates, with the date of the newest version."""
+    return (
         drop_incomplete(bronze)
-        .select("order_id", F.to_date("event_timestamp").alias("d"))
+        .select("order_id", F.to_date("event_timestamp").alias("d"), F.struct(*VERSION_ORDER).alias("version"))
+        .groupBy("order_id", "d").agg(F.max("version").alias("version"))
         .groupBy("order_id")
         .agg(
-            F.count_distinct("d").alias("n_dates"),
+            F.count(F.lit(1)).alias("n_dates"),
             F.min("d").alias("first_date"),
             F.max("d").alias("last_date"),
+            F.max_by("d", "version").alias("current_date_kept"),
         )
         .where(F.col("n_dates") >= 2)
     )
-    kept = silver.select("order_id", F.col("order_date").alias("current_date_kept"))
-    return spans.join(kept, "order_id", "left")
 
 
 def event_lateness_profile(bronze: DataFrame, threshold_seconds: float = 3600.0) -> DataFrame:

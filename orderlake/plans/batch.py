@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import cleaning, marts, profiling, quality, reviews
+from orderlake.operators import cleaning, customers, marts, profiling, quality, reviews
 from orderlake.session import configure
 from orderlake.sources.tables import read_audits, read_bronze, read_catalog, read_order_messages
 
@@ -72,14 +72,21 @@ def executive_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = _silver(spark, data_dir)
-    return marts.product_sales_summary(marts.build_order_facts(silver), marts.build_product_dimension(silver))
+    return marts.product_sales_summary(_silver(spark, data_dir))
 
 
 def top_customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.top_customers_by_revenue(_facts(spark, data_dir), k=100)
 
 
+def customer_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_order_gaps(_facts(spark, data_dir))
+
+
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_retention_cohorts(_facts(spark, data_dir))
+
+
 def unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.unknown_products(_facts(spark, data_dir), read_catalog(spark, data_dir))
 
@@ -187,8 +194,7 @@ def order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def moved_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    bronze = _bronze(spark, data_dir)
-    return profiling.moved_orders(bronze, cleaning.clean_orders(bronze))
+    return profiling.moved_orders(_bronze(spark, data_dir))
 
 
 def event_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,23 +12,24 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import cleaning, incremental, marts, quality, reviews
+from orderlake.operators import cleaning, history, incremental, marts, quality, reviews
 from orderlake.schemas import (
     BRONZE_COLUMNS,
     DAILY_SALES_COLUMNS,
     FACT_COLUMNS,
+    HISTORY_COLUMNS,
     SCORED_REVIEW_COLUMNS,
     SILVER_COLUMNS,
+    STORED_BRONZE_SCHEMA,
 )
 from orderlake.sources import events as ev
 from orderlake.sources import messages as msg
 from orderlake.sources.lake import Lake
-from orderlake.sources.sinks import append_bronze, read_table_at, write_jsonl, write_table
+from orderlake.sources.sinks import BRONZE_CLUSTERING, append_bronze, read_or_empty, read_table_at, write_jsonl, write_table
 
 DIM_COLUMNS = [
     "product_id", "product_name", "category", "avg_unit_price", "first_seen_timestamp", "last_updated_timestamp",
 ]
-BRONZE_STORED = BRONZE_COLUMNS + ["ingestion_date"]
 QUARANTINE_LINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 # Refresh order of the derived tables.
@@ -61,18 +62,35 @@ def publish_daily_sales(facts: DataFrame, lake: Lake) -> DataFrame:
     return read_table_at(facts.sparkSession, lake.path("agg_daily_sales"), DAILY_SALES_COLUMNS)
 
 
-def publish_reviews(silver: DataFrame, lake: Lake, limit: int | None = None) -> DataFrame:
+def publish_history(bronze: DataFrame, lake: Lake) -> DataFrame:
+    """Rebuild the version history of all cleaned orders, by order date."""
+    write_table(history.order_history(bronze), lake.path("order_history"), partition_by="order_date", cluster_by=("order_id", "valid_from"))
+    return read_table_at(bronze.sparkSession, lake.path("order_history"), HISTORY_COLUMNS)
+
+
+def score_bronze_reviews(bronze: DataFrame, lake: Lake, limit: int | None = None) -> DataFrame:
+    """Score the cleaned orders of a bronze table and publish them.
+
+    Whether there are any shows in the first complete bronze row, before any deduplication.
+    """
+    some = not cleaning.drop_incomplete(bronze).isEmpty()
+    return publish_reviews(cleaning.clean_orders(bronze), lake, limit, some)
+
+
+def publish_reviews(silver: DataFrame, lake: Lake, limit: int | None = None, some: bool | None = None) -> DataFrame:
     """Truncate-and-load the scored reviews and overwrite their JSONL export.
 
-    An empty input leaves the stored table (and export) as they were.
+    An empty input leaves the stored table (and export) as they were; without
+    a stored table the result is then empty. `some` tells whether there are
+    orders, if that is known already.
     """
     spark = silver.sparkSession
     scored = reviews.enrich_reviews(silver, limit=limit)
-    if not scored.isEmpty():
+    if some or some is None and not silver.isEmpty():
         write_table(scored, lake.path("ai_enriched_reviews"))
         stored = read_table_at(spark, lake.path("ai_enriched_reviews"), SCORED_REVIEW_COLUMNS)
         write_jsonl(stored, lake.path("ai_enriched_reviews_export"))
-    return read_table_at(spark, lake.path("ai_enriched_reviews"), SCORED_REVIEW_COLUMNS)
+    return read_or_empty(spark, lake.path("ai_enriched_reviews"), scored)
 
 
 def _counts(spark: SparkSession, tables: list[tuple[str, DataFrame]]) -> DataFrame:
@@ -129,7 +147,19 @@ def quarantine_event_lines(lines: DataFrame, lake: Lake, load_time: dt.datetime)
 
 
 def read_bronze_at(spark: SparkSession, lake: Lake) -> DataFrame:
-    return read_table_at(spark, lake.path("raw_orders"), BRONZE_STORED)
+    """The stored bronze table with its load date; a table that has had no rows yet is empty."""
+    return spark.read.schema(STORED_BRONZE_SCHEMA).parquet(lake.path("raw_orders")).select(*STORED_BRONZE_SCHEMA.names)
+
+
+def compact_bronze(spark: SparkSession, lake: Lake, compacted: Lake) -> DataFrame:
+    """Rewrite bronze, grown by many small loads, into few clustered files per load date in another lake.
+
+    Every row is kept as often as it occurs. The old table is only read, so a
+    failed run loses nothing and can be repeated; readers move to the new lake
+    once this returns.
+    """
+    write_table(read_bronze_at(spark, lake), compacted.path("raw_orders"), partition_by="ingestion_date", cluster_by=BRONZE_CLUSTERING)
+    return read_bronze_at(spark, compacted)
 
 
 def bronze_loaded_since(spark: SparkSession, lake: Lake, cutoff: dt.datetime) -> DataFrame:

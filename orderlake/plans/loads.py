@@ -70,22 +70,20 @@ def generate_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every cleaned order; load the scored table and its JSONL export."""
     configure(spark)
-    silver = cleaning.clean_orders(read_bronze(spark, data_dir))
-    return jobs.publish_reviews(silver, Lake.fresh(spark))
+    return jobs.score_bronze_reviews(read_bronze(spark, data_dir), Lake.fresh(spark))
 
 
 def capped_review_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score only the 50 smallest order IDs and load them as the scored table."""
     configure(spark)
-    silver = cleaning.clean_orders(read_bronze(spark, data_dir))
-    return jobs.publish_reviews(silver, Lake.fresh(spark), limit=50)
+    return jobs.score_bronze_reviews(read_bronze(spark, data_dir), Lake.fresh(spark), limit=50)
 
 
 def export_scored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score, export as JSONL, and return each exported line with its order ID."""
     configure(spark)
     lake = Lake.fresh(spark)
-    jobs.publish_reviews(cleaning.clean_orders(read_bronze(spark, data_dir)), lake)
+    jobs.score_bronze_reviews(read_bronze(spark, data_dir), lake)
     lines = spark.read.text(lake.path("ai_enriched_reviews_export")).withColumnRenamed("value", "line")
     return lines.select(F.get_json_object("line", "$.order_id").alias("order_id"), "line")
 
@@ -147,3 +145,9 @@ def build_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     facts = marts.build_order_facts(cleaning.clean_orders(read_bronze(spark, data_dir)))
     return jobs.publish_daily_sales(facts, Lake.fresh(spark))
+
+
+def build_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the version history of every cleaned order."""
+    configure(spark)
+    return jobs.publish_history(read_bronze(spark, data_dir), Lake.fresh(spark))

@@ -27,7 +27,6 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 EVENT_COLUMNS = [f.name for f in EVENT_SCHEMA.fields]
-STRING_EVENT_FIELDS = [f.name for f in EVENT_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
 
 # Bronze: the event fields plus the load time, in the stored column order.
 BRONZE_COLUMNS = EVENT_COLUMNS[:14] + ["ingestion_timestamp", "ingestion_source"]
@@ -35,12 +34,20 @@ BRONZE_SCHEMA = T.StructType(
     [EVENT_SCHEMA[c] if c != "ingestion_timestamp" else T.StructField(c, T.TimestampType()) for c in BRONZE_COLUMNS]
 )
 
+# Bronze as stored: partitioned by the UTC date of the load time.
+STORED_BRONZE_SCHEMA = T.StructType([*BRONZE_SCHEMA.fields, T.StructField("ingestion_date", T.DateType())])
+
 SILVER_COLUMNS = [
     "event_id", "order_id", "customer_id", "product_id", "product_name", "category",
     "unit_price", "quantity", "total_amount", "rating", "review_text", "customer_city",
     "payment_method", "event_timestamp", "order_date", "ingestion_timestamp", "ingestion_source",
 ]
 
+# Versions of the cleaned orders with the load times between which they were current.
+HISTORY_COLUMNS = ["order_id", "valid_from", "valid_to"] + [
+    c for c in SILVER_COLUMNS if c not in ("order_id", "ingestion_timestamp")
+]
+
 FACT_COLUMNS = [
     "order_id", "customer_id", "product_id", "category", "order_date", "unit_price",
     "quantity", "total_amount", "rating", "review_text", "payment_method", "customer_city",

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,7 @@ LAYERS = {
     "quarantine_event_lines": "bronze",
     "quarantine_messages": "bronze",
     "orders_cleaned": "silver",
+    "order_history": "silver",
     "dim_products": "gold",
     "fact_orders": "gold",
     "agg_daily_sales": "gold",
@@ -25,11 +27,13 @@ LAYERS = {
 @dataclass(frozen=True)
 class Lake:
     root: str
+    #: The layer folder of each table; tables without one go to `work`.
+    layers: Mapping[str, str] = field(default_factory=lambda: LAYERS)
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{LAYERS.get(table, 'work')}/{table}"
+        return f"{self.root}/{self.layers.get(table, 'work')}/{table}"
 
     @classmethod
-    def fresh(cls, spark: SparkSession, name: str = "lake") -> Lake:
+    def fresh(cls, spark: SparkSession, name: str = "lake", layers: Mapping[str, str] = LAYERS) -> Lake:
         """A new lake under the session's shared folder."""
-        return cls(fresh_dir(spark, name))
+        return cls(fresh_dir(spark, name), layers)

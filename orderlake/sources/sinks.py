@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+BRONZE_CLUSTERING = ("category", "customer_id")
 
 JSON_WRITE_OPTIONS = {
     # Keep microseconds and the UTC offset, and write nulls explicitly.
@@ -50,20 +52,28 @@ def read_table_at(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
     return spark.read.parquet(path).select(*columns)
 
 
+def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The stored table at ``path``, or an empty frame shaped like ``like`` if there is none.
+
+    Any other failure is raised: a merge over a table that can't be read would replace its rows.
+    """
+    try:
+        return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return like.limit(0)
+
+
 def append_bronze(events: DataFrame, path: str) -> None:
-    """Append stamped events to bronze, partitioned by load date.
+    """Append stamped events to bronze: by load date, clustered on category and customer.
 
-    Duplicates are appended as they are. Spark creates the table folder on
-    the first append; an empty batch writes no partition.
+    Duplicates are appended as they are. The first append creates the table
+    folder, also for an empty batch, which writes no partition.
     """
-    events.write.mode("append").partitionBy("ingestion_date").parquet(path)
+    write_table(events, path, mode="append", partition_by="ingestion_date", cluster_by=BRONZE_CLUSTERING)
 
 
 def write_jsonl(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write one JSON object per line (nulls kept, microsecond timestamps)."""
     df.write.mode(mode).options(**JSON_WRITE_OPTIONS).json(path)
-
-
-def to_json_line(df: DataFrame, columns: Sequence[str]) -> F.Column:
-    """One JSON object of the given columns, with the JSONL writer's options."""
-    return F.to_json(F.struct(*columns), JSON_WRITE_OPTIONS)

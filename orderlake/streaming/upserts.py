@@ -21,6 +21,7 @@ from pyspark.sql.utils import AnalysisException
 from orderlake.operators import incremental, reviews
 from orderlake.schemas import DAILY_SALES_COLUMNS, SCORED_REVIEW_COLUMNS, SILVER_COLUMNS
 from orderlake.sources.lake import Lake
+from orderlake.sources.sinks import read_or_empty
 from orderlake.streaming.common import bronze_stream, with_trigger
 
 SILVER, DAILY, SCORES, WINDOWS = "orders_cleaned", "agg_daily_sales", "ai_enriched_reviews", "event_windows"
@@ -29,19 +30,6 @@ NO_EVENT_DATE = "1900-01-01"
 EVENT_STORE_COLUMNS = ["event_id", "order_id", "total_amount", "event_timestamp", "ingestion_timestamp", "event_date"]
 
 
-def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """The stored table at ``path``, or an empty frame shaped like ``like`` if there is none.
-
-    Any other failure is raised: a merge over a table that can't be read would replace its rows.
-    """
-    try:
-        return spark.read.schema(like.schema).parquet(path).select(*like.columns)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return like.limit(0)
-
-
 def merge_log(lake: Lake, table: str, checkpoint_dir: str, batch_id: int) -> str:
     """The log of one batch, apart for each table and each stream (told by its checkpoint)."""
     stream = hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:12]
