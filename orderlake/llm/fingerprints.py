@@ -13,7 +13,7 @@ next one, so texts are shuffled once.
 
 Nulls and edge cases: a null or empty text has an empty fingerprint; two empty
 ones are alike to 1, an empty and another to 0; rows with equal doc_id follow
-each other in the order of their texts' hashes; extra columns are ignored; an
+each other in the order of their texts' hashes; rows without one come last; extra columns are ignored; an
 empty table gives no rows.
 """
 
@@ -36,6 +36,8 @@ SHINGLE_WORDS = 5
 SCALE = 8
 #: Ids of a chunk; as ids are unique, no chunk has more documents.
 CHUNK_IDS = 1024
+#: The last chunk: documents without an id.
+NO_ID = -(1 << 62)
 
 
 def sketches(column: pa.Array) -> list[np.ndarray]:
@@ -104,7 +106,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def document_comparisons(docs: DataFrame) -> DataFrame:
     """Fingerprints of every text and of its edited copy, and how alike they and the successor's are."""
-    rows = docs.select(F.floor(F.col("doc_id") / CHUNK_IDS).alias("chunk"), F.col("doc_id").cast("long"), "text")
+    rows = docs.select(F.coalesce(F.floor(F.col("doc_id") / CHUNK_IDS), F.lit(NO_ID)).alias("chunk"), F.col("doc_id").cast("long"), "text")
     order = F.struct("doc_id", F.xxhash64("text"))
     firsts = rows.groupBy("chunk").agg(F.max_by(F.struct("doc_id", "text"), order).alias("first"))
     chunks = rows.select("chunk").distinct()

@@ -17,7 +17,8 @@ with a chance under `MISS`; more similar pairs are safer by orders of magnitude.
 
 Nulls and edge cases: without words a document has no shingles and no links;
 with fewer words than a shingle its whole sequence is the only one; repeated
-rows and equal texts are linked; extra columns pass through; an empty table
+rows and equal texts are linked; a document without a doc_id ties others
+together but names no component; extra columns pass through; an empty table
 gives no rows.
 """
 
@@ -248,9 +249,13 @@ def near_copy_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group, the one with the smallest doc_id, with its own columns; equal rows count as one."""
+    """One document of each group, the one with the smallest doc_id, with its own columns.
+
+    Equal rows count as one; documents without a doc_id can't be told apart and all stay.
+    """
     keep = near_copy_groups(docs, size, percent).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(keep, "doc_id", "left_semi").select(docs.columns).distinct()
+    rows = docs.alias("d").join(keep.alias("k"), F.col("d.doc_id") == F.col("k.doc_id"), "left")
+    return rows.where("k.doc_id is not null or d.doc_id is null").select("d.*").distinct()
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

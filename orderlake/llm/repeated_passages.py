@@ -10,7 +10,7 @@ one to keep. Neighbouring repeated chunks make up a passage.
 A shared passage of 250 characters always shows at least `MIN_CHARS` of it.
 
 Nulls and edge cases: a null or empty text has no chunks; repeated rows share a
-doc_id and so don't repeat each other; texts shorter than a window are one or a
+doc_id and so don't repeat each other; rows without one are left out; texts shorter than a window are one or a
 few chunks; extra columns pass through; an empty table gives no rows.
 """
 
@@ -68,7 +68,6 @@ CHUNKS = "doc_id long, start int, n_chars int, digest long"
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
         for row, data, offsets in utf8_blocks(batch.column(1)):
             ends = [chunk_ends(data[a:b]) + a for a, b in zip(offsets[:-1], offsets[1:])]
             counts = np.array([len(e) for e in ends])
@@ -79,7 +78,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             begins[firsts[counts > 0]] = offsets[:-1][counts > 0]
             chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.repeat(ids[row : row + len(counts)], counts), pa.int64()),
+                batch.column(0).take(pa.array(np.repeat(np.arange(row, row + len(counts)), counts))),
                 pa.array((chars[begins] - np.repeat(chars[offsets[:-1]], counts)).astype(np.int32)),
                 pa.array((chars[stops] - chars[begins]).astype(np.int32)),
                 pa.array(word_hashes(data, begins, stops, lower=False).view(np.int64)),
@@ -92,7 +91,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Offsets are characters, `stop` exclusive. `kept_chars` of them stand here first; the rest can go, as
     the document `first_doc_id` has them already.
     """
-    chunks = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_chunks, CHUNKS), "chunks")
+    chunks = stored(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(_chunks, CHUNKS), "chunks")
     shared = (
         chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
         .where("first_doc_id < _last").drop("_last")

@@ -63,6 +63,21 @@ def test_empty_tables(spark, docs, labels):
         assert found.count() == 0
 
 
+def test_documents_without_an_id(spark, docs, labels):
+    """Each such row gets a result, or a stated omission, and none is lost by a filter."""
+    rows = spark.createDataFrame([(None, words(120, k), "en", "a", 1) for k in (31, 32)], "doc_id long, text string, lang string, source string, n_chars long")
+    some = docs.select(rows.columns).distinct().unionByName(rows)
+    n = some.count()
+    for found in (
+        quality_rules.judged_documents(some, labels), mixing.mix_sizes(some), sharding.sharded(some, ["doc_id", "text"]), private_data.private_spans(some),
+        private_data.masked_documents(some), near_copies.near_copy_groups(some, 4, 85), fingerprints.document_comparisons(some), toxicity.toxicity_scores(some, None),
+    ):
+        assert found.count() == n and found.columns
+    assert packing.packed_sequences(some).where("doc_id is null").count() >= 2
+    assert near_copies.without_near_copies(some).where("doc_id is null").count() == 2
+    assert repeated_passages.repeated_passages(some).where("doc_id is null").count() == 0
+
+
 def test_text_counts_match_plain_python(docs, labels):
     found = by_id(quality_rules.judged_documents(docs, labels))
     for k, text in enumerate(odd_texts()):
