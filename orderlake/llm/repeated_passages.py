@@ -29,6 +29,10 @@ from orderlake.sources.tables import read_table
 
 WINDOW = 64
 MIN_CHARS = 80
+#: A digest with more than one in so many chunks is frequent; there are at most so many frequent digests.
+FREQUENT = 1000
+#: Parts over which the chunks of a frequent digest are spread.
+PARTS = 64
 
 GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
@@ -93,12 +97,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     chunks = stored(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(_chunks, CHUNKS), "chunks")
     shared = (
-        chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
-        .where("first_doc_id < _last").drop("_last")
+        chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"), F.count("*").alias("_n"))
+        .where("first_doc_id < _last")
+        .select("digest", "first_doc_id", F.when(F.col("_n") * FREQUENT > chunks.count(), PARTS).otherwise(1).alias("_parts"))
     )
+    frequent = F.broadcast(shared.where("_parts > 1").select("digest", "_parts"))  # at most FREQUENT rows
+    spread = chunks.join(frequent, "digest", "left").withColumn(
+        "_part", F.pmod(F.xxhash64("doc_id", "start"), F.coalesce("_parts", F.lit(1))).cast("int"),
+    ).drop("_parts")
+    shared = shared.select("digest", "first_doc_id", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"))
     inside = Window.partitionBy("doc_id").orderBy("start")
     rows = (
-        chunks.join(shared, "digest").dropDuplicates(["doc_id", "start"])
+        spread.join(shared, ["digest", "_part"]).dropDuplicates(["doc_id", "start"])
         .withColumn("_new", F.coalesce(F.col("start") != F.lag(F.col("start") + F.col("n_chars")).over(inside), F.lit(True)).cast("int"))
         .withColumn("_passage", F.sum("_new").over(inside))
     )
