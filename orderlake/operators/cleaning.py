@@ -72,3 +72,19 @@ def normalize_orders(df: DataFrame) -> DataFrame:
 def clean_orders(bronze: DataFrame) -> DataFrame:
     """Silver: one current, normalised version per order ID."""
     return normalize_orders(latest_order_version(bronze)).select(*SILVER_COLUMNS)
+
+
+def newest(columns: Sequence[str], only: Column | None = None) -> Column:
+    """Aggregate: the given columns of a group's newest version, as one struct; `only` limits the versions."""
+    version = F.struct(*VERSION_ORDER)
+    return F.max_by(F.struct(*columns), version if only is None else F.when(only, version))
+
+
+def current_keys(bronze: DataFrame) -> DataFrame:
+    """Order, customer and product ID of each cleaned order.
+
+    The three travel as one struct. Whichever of them a query reads, the
+    shuffle is the same, so a plan that needs the keys several times runs it once.
+    """
+    keys = ("order_id", "customer_id", "product_id")
+    return drop_incomplete(bronze).groupBy("order_id").agg(newest(keys).alias("keys")).select("keys.*")

@@ -8,6 +8,7 @@ changed: the date a changed order now lands on and the date it left.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 
@@ -20,6 +21,8 @@ from orderlake.schemas import DAILY_SALES_COLUMNS, SILVER_COLUMNS
 from orderlake.sources.sinks import clustered
 
 DAILY_MEASURES = DAILY_SALES_COLUMNS[2:]
+# What daily sales need of an order.
+SALES_INPUTS = ("order_date", "category", "customer_id", "quantity", "total_amount", "rating")
 
 
 def stored_versions(stored: DataFrame, keys: DataFrame, key: str, partition_col: str | None) -> DataFrame:
@@ -203,6 +206,21 @@ def daily_sales_for_dates(silver: DataFrame, dates: DataFrame) -> DataFrame:
     return marts.build_daily_sales(facts)
 
 
+def sales_before_and_after(bronze: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Daily sales as of the loads before ``cutoff``, and as of all loads.
+
+    One aggregation by order finds both versions. They travel together, so
+    the two results share its shuffle and bronze is read once.
+    """
+    rows = cleaning.normalize_orders(cleaning.drop_incomplete(bronze))
+    earlier = F.col("ingestion_timestamp") < F.lit(cutoff)
+    versions = rows.groupBy("order_id").agg(
+        F.array(cleaning.newest(SALES_INPUTS, earlier), cleaning.newest(SALES_INPUTS)).alias("versions"),
+    )
+    before, after = (versions.select(F.col("versions")[k].alias("row")).where("row is not null").select("row.*") for k in (0, 1))
+    return marts.build_daily_sales(before), marts.build_daily_sales(after)
+
+
 def daily_sales_restatements(before: DataFrame, after: DataFrame) -> DataFrame:
     """Daily rows that differ between two builds, with before and after figures.
 

@@ -20,6 +20,7 @@ from orderlake.functions.scoring import (
     default_text,
     sentiment_columns,
 )
+from orderlake.operators.cleaning import drop_incomplete
 from orderlake.schemas import FACT_COLUMNS, MONEY, SCORED_REVIEW_COLUMNS
 
 SCORE_COLUMNS = ["ai_sentiment", "ai_confidence_score", "anomaly_flag", "anomaly_reason", "model_version"]
@@ -100,27 +101,37 @@ def breakdown_of_scored(scored_facts: DataFrame) -> DataFrame:
     )
 
 
-def orders_with_reviews(facts: DataFrame, scores: DataFrame, scores_bounded: bool = False) -> DataFrame:
+def orders_with_reviews(facts: DataFrame, scores: DataFrame) -> DataFrame:
     """Left join of every fact row to its review scores on order ID.
 
     The scores' own customer, rating and text are dropped first so the fact
-    values are kept. Pass ``scores_bounded=True`` only when the scores come
-    from a capped run (a known small row count); the scores are then
-    broadcast. Otherwise Spark picks the join from runtime sizes.
+    values are kept. Spark picks the join from runtime sizes.
     """
     right = scores.select("order_id", *SCORE_COLUMNS)
-    if scores_bounded:
-        right = F.broadcast(right)
     return facts.join(right, "order_id", "left").select(*FACT_COLUMNS, *SCORE_COLUMNS)
 
 
-def sentiment_breakdown(facts: DataFrame, scores: DataFrame, scores_bounded: bool = False) -> DataFrame:
+def score_first_orders(facts: DataFrame, bronze: DataFrame, limit: int) -> DataFrame:
+    """The facts of ``bronze`` with scores for the ``limit`` smallest order IDs and nulls for the rest.
+
+    Every complete bronze row's order is among the facts, so the smallest IDs
+    come from bronze's key columns alone and the orders are deduplicated once.
+    At most ``limit`` IDs are broadcast.
+    """
+    first = drop_incomplete(bronze).select("order_id").distinct().orderBy("order_id").limit(limit)
+    marked = facts.join(F.broadcast(first.withColumn("_scored", F.lit(True))), "order_id", "left")
+    return score_in_place(marked).select(
+        *FACT_COLUMNS, *[F.when(F.col("_scored"), F.col(c)).alias(c) for c in SCORE_COLUMNS],
+    )
+
+
+def sentiment_breakdown(facts: DataFrame, scores: DataFrame) -> DataFrame:
     """Orders, revenue and means per day, category, payment method, sentiment and flag.
 
     Counts are of joined rows (a duplicated score row counts twice); means
     are unrounded; unscored orders form null-sentiment groups.
     """
-    return breakdown_of_scored(orders_with_reviews(facts, scores, scores_bounded))
+    return breakdown_of_scored(orders_with_reviews(facts, scores))
 
 
 def daily_review_sentiment(scores: DataFrame, silver: DataFrame) -> DataFrame:

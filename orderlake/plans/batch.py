@@ -119,9 +119,8 @@ def capped_review_scoring_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_with_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = _silver(spark, data_dir)
-    capped = reviews.enrich_reviews(silver, limit=CAPPED_REVIEWS)
-    return reviews.orders_with_reviews(marts.build_order_facts(silver), capped, scores_bounded=True)
+    """Every order fact; the first 50 orders carry their review scores."""
+    return reviews.score_first_orders(_facts(spark, data_dir), _bronze(spark, data_dir), CAPPED_REVIEWS)
 
 
 def customer_sentiment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +132,8 @@ def customer_sentiment_breakdown(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def customer_sentiment_breakdown_capped(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = _silver(spark, data_dir)
-    capped = reviews.enrich_reviews(silver, limit=CAPPED_REVIEWS)
-    return reviews.sentiment_breakdown(marts.build_order_facts(silver), capped, scores_bounded=True)
+    """The sentiment breakdown when only the first 50 orders are scored."""
+    return reviews.breakdown_of_scored(orders_with_reviews(spark, data_dir))
 
 
 def daily_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,13 +158,12 @@ def check_null_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven key checks on tables built from bronze, publishing nothing.
 
-    The checks need three key columns of the cleaned orders; those are
-    deduplicated once and checkpointed to the shared folder, so the seven
-    checks scan that small result instead of deduplicating bronze seven
-    times. The facts carry the cleaned orders' keys unchanged and the
-    dimension groups them by product.
+    The checks need three key columns of the cleaned orders, which
+    `current_keys` deduplicates in a shuffle that all seven share. The facts
+    carry the cleaned orders' keys unchanged and the dimension groups them by
+    product.
     """
-    keys = _silver(spark, data_dir).select("order_id", "customer_id", "product_id").checkpoint()
+    keys = cleaning.current_keys(_bronze(spark, data_dir))
     tables = {
         "orders_cleaned": keys,
         "fact_orders": keys.select("order_id", "customer_id", "product_id"),

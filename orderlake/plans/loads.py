@@ -108,9 +108,7 @@ def daily_sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     bronze = read_bronze(spark, data_dir)
     cutoff = restatement_cutoff(bronze)
-    before = marts.build_daily_sales(cleaning.clean_orders(bronze.where(F.col("ingestion_timestamp") < F.lit(cutoff))))
-    after = marts.build_daily_sales(cleaning.clean_orders(bronze))
-    return incremental.daily_sales_restatements(before, after)
+    return incremental.daily_sales_restatements(*incremental.sales_before_and_after(bronze, cutoff))
 
 
 def sample_orders_for_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,17 @@ def test_capped_scores_are_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in plan_text(batch.customer_sentiment_breakdown_capped(spark, sf001))
 
 
+@pytest.mark.parametrize(("query", "scans"), [
+    (batch.quality_report, 1), (loads.daily_sales_restatements, 1), (batch.orders_with_reviews, 2),
+])
+def test_orders_are_deduplicated_once(spark, sf0001, query, scans):
+    """Further uses of the deduplicated orders reuse its shuffle; the first order IDs come from a scan of their own."""
+    df = query(spark, sf0001)
+    df.collect()
+    final = plan_text(df).split("Initial Plan")[0]
+    assert final.count("FileScan parquet") == scans
+
+
 def test_recent_loads_prune_old_partitions(spark, sf0001):
     import datetime as dt
 
