@@ -34,8 +34,8 @@ MIN_DOCUMENTS = 2
 
 
 def held_out():
-    """A fixed quarter of the documents, whose labels are never learned."""
-    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    """A fixed quarter of the documents, whose labels are never learned; a document without a doc_id isn't among them."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
 def training_texts(docs: DataFrame, labels: DataFrame, limit: int = MAX_PER_LABEL) -> tuple[list[str], np.ndarray]:
