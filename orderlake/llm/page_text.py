@@ -5,7 +5,8 @@ around it, less with each level; an element loses points by the share of its
 text that stands in links. The best element is the article, or the `article`
 element around it; neighbours that score well beside it stay too. Menus,
 headers and footers, sidebars, notices, adverts, forms, scripts and comments
-are left out by their element or its class, id or role.
+are left out by their element or its class, id or role, unless such an element
+turns out to be a wrapper around the article.
 
 Nulls and edge cases: a null or empty page, or one without text, gives an empty
 text; elements left open end where their parent does; repeated rows are handled
@@ -31,11 +32,11 @@ NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([
 
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
 VOID = {"hr", "br", "img", "input", "meta", "link", "source", "wbr", "area", "base", "col", "embed", "track", "param"}
-LEFT_OUT = {"nav", "footer", "aside", "form", "dialog", "menu", "button", "select", "svg", "head", "figure", "object", "canvas"}
+LEFT_OUT = {"nav", "footer", "aside", "dialog", "menu", "button", "select", "svg", "head", "figure", "object", "canvas"}
 PARAGRAPHS = {"p", "li", "td", "th", "pre", "blockquote", "dd", "dt", "h1", "h2", "h3", "h4", "h5", "h6"}
 BLOCKS = PARAGRAPHS | LEFT_OUT - {"button", "select", "svg"} | {
     "html", "body", "div", "main", "article", "section", "header", "ul", "ol", "dl", "table", "tbody", "thead", "tfoot", "tr",
-    "figcaption", "fieldset", "address", "center", "details", "summary", "hr",
+    "figcaption", "form", "fieldset", "address", "center", "details", "summary", "hr",
 }
 #: An opening tag ends an open element of these.
 CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -47,11 +48,13 @@ SIDE_WORDS = {
     "subscribe", "newsletter", "signup", "login", "search", "widget", "pagination", "pager", "copyright", "toolbar", "complementary",
     "contentinfo", "skip", "hidden",
 }
+#: Those of them that mark replies, which can be longer than the article.
+REPLY_WORDS = {"comment", "comments", "disqus", "replies", "reply"}
 
 
-def _is_side(attributes: str) -> bool:
+def _side_words(attributes: str) -> set[str]:
     words = (w for m in NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", m[1] or m[2] or m[3] or "").lower()))
-    return any(w in SIDE_WORDS for w in words)
+    return SIDE_WORDS.intersection(words)
 
 
 class Tree:
@@ -59,6 +62,10 @@ class Tree:
 
     def __init__(self, page: str) -> None:
         self.parent, self.tag, self.out = [0], ["html"], [False]
+        #: Elements that may stand beside the article, by their class words; whether they do shows when all is read.
+        self.side: dict[int, set[str]] = {}
+        #: `main` elements and articles that aren't part of another or a reply.
+        self.articles: list[int] = []
         self.blocks: list[tuple[int, str, int]] = []
         self._stack, self._open = [0], Counter()
         self._text: list[str] = []
@@ -125,25 +132,64 @@ class Tree:
         if tag in VOID:
             return
         above = self._stack[-1]
-        side = tag in LEFT_OUT or tag not in ("html", "body", "article", "main") and bool(attributes) and _is_side(attributes)
+        words = _side_words(attributes) if attributes else set()
+        out = tag in LEFT_OUT
         if tag == "header":  # an article's own header holds its title
-            side = not self._open["article"] and not self._open["main"]
+            out = not self._open["article"] and not self._open["main"]
+        elif tag == "main" or tag == "article" and not self._open["article"] and not words & REPLY_WORDS:
+            self.articles.append(len(self.tag))
+        elif tag == "form" or words and tag not in ("html", "body", "article"):
+            self.side[len(self.tag)] = words
         self.parent.append(above)
         self.tag.append(tag)
-        self.out.append(self.out[above] or side)
+        self.out.append(self.out[above] or out)
         self._stack.append(len(self.tag) - 1)
         self._open[tag] += 1
 
 
+def _share(text: str) -> float:
+    """A paragraph's points."""
+    return 1 + text.count(",") + min(len(text) / 100, 3)
+
+
+def _article_blocks(tree: Tree) -> list[tuple[int, str, int]]:
+    """The text blocks outside side elements. One that holds an article, or without any most of the page's unlinked text, is a wrapper."""
+    if not tree.side:
+        return tree.blocks
+    n = len(tree.tag)
+    worth, holds, opening = [0.0] * n, [False] * n, [False] * n
+    for node, text, in_links in tree.blocks:
+        worth[node] += _share(text) * (1 - in_links / len(text))
+    for k in range(n - 1, 0, -1):
+        worth[tree.parent[k]] += worth[k]
+    largest = max((worth[k] for k in tree.articles if tree.tag[k] == "article"), default=0)
+    for k in tree.articles:  # teasers of other articles are much shorter
+        holds[k] = worth[k] > 0 and (tree.tag[k] == "main" or 2 * worth[k] >= largest)
+    marked = any(holds)
+    for tag in ("h1", "p"):  # replies come after these
+        first = next((node for node, _, _ in tree.blocks if tree.tag[node] == tag), 0)
+        opening[first] = True
+    for k in range(n - 1, 0, -1):
+        holds[tree.parent[k]] |= holds[k]
+        opening[tree.parent[k]] |= opening[k]
+    out = [False] * n
+    for k in range(1, n):
+        words = tree.side.get(k)
+        wraps = words is None or (holds[k] or not marked and 2 * worth[k] > worth[0]) and (opening[k] or not words & REPLY_WORDS)
+        out[k] = out[tree.parent[k]] or not wraps
+    return [block for block in tree.blocks if not out[block[0]]]
+
+
 def main_text(page: str) -> str:
     """The article's blocks in page order, one per line."""
     tree = Tree(page)
+    blocks = _article_blocks(tree)
     n = len(tree.tag)
     points, chars, linked = [0.0] * n, [0] * n, [0] * n
-    for node, text, in_links in tree.blocks:
+    for node, text, in_links in blocks:
         chars[node] += len(text)
         linked[node] += in_links
-        share = 1 + text.count(",") + min(len(text) / 100, 3)
+        share = _share(text)
         at = tree.parent[node] if tree.tag[node] in PARAGRAPHS else node
         for level in (1, 2, 3):
             points[at] += share / level
@@ -163,7 +209,7 @@ def main_text(page: str) -> str:
     for k in range(n):
         beside = k and best and tree.parent[k] == tree.parent[best] and score[k] >= 0.2 * score[best] > 0
         kept[k] = k == best or bool(beside) or bool(k) and kept[tree.parent[k]]
-    return "\n".join(text for node, text, in_links in tree.blocks if kept[node] and not (tree.tag[node] == "li" and in_links > 0.8 * len(text)))
+    return "\n".join(text for node, text, in_links in blocks if kept[node] and not (tree.tag[node] == "li" and in_links > 0.8 * len(text)))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -278,6 +278,16 @@ def test_main_text_of_pages(spark):
     assert found == {1: "Title & more\nFirst, long paragraph of the text.\nSecond one, also linked.", 2: "", 3: "", 4: "plain < text", 5: "deep"}
 
 
+@pytest.mark.parametrize("name", ["page has-sidebar", "no-sidebar", "with-header", "comments-open"])
+def test_wrappers_named_after_side_elements_keep_the_article(name):
+    text = "<h1>Title</h1><p>First, long paragraph.</p><p>Second, longer paragraph.</p>"
+    side = '<div class="sidebar"><p>Other news</p></div><div id="comments"><article class="comment"><p>Nice, really, very, very nice, thanks</p></article></div>'
+    for inner in (f"<article>{text}</article>", f"<div>{text}</div>"):
+        assert page_text.main_text(f'<body><div class="{name}">{inner}{side}</div></body>') == "Title\nFirst, long paragraph.\nSecond, longer paragraph."
+    assert page_text.main_text(f"<form action='/'>{text}</form>").startswith("Title")
+    assert page_text.main_text('<div class="ad">Buy, buy, buy, buy now</div><article><p>Short.</p></article>') == "Short."
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs, labels, tmp_path):
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     kept = docs
