@@ -3,7 +3,7 @@
 Every paragraph passes points for its length and its commas to the elements
 around it, less with each level; an element loses points by the share of its
 text that stands in links. The best element is the article, or the `article`
-element around it; neighbours that score well beside it stay too. Menus,
+element around it; what stands beside it stays too, unless it is mostly links. Menus,
 headers and footers, sidebars, notices, adverts, forms, scripts and comments
 are left out by their element or its class, id or role, unless such an element
 turns out to be a wrapper around the article.
@@ -33,7 +33,8 @@ NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
 VOID = {"hr", "br", "img", "input", "meta", "link", "source", "wbr", "area", "base", "col", "embed", "track", "param"}
 LEFT_OUT = {"nav", "footer", "aside", "dialog", "menu", "button", "select", "svg", "head", "figure", "object", "canvas"}
-PARAGRAPHS = {"p", "li", "td", "th", "pre", "blockquote", "dd", "dt", "h1", "h2", "h3", "h4", "h5", "h6"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+PARAGRAPHS = HEADINGS | {"p", "li", "td", "th", "pre", "blockquote", "dd", "dt"}
 BLOCKS = PARAGRAPHS | LEFT_OUT - {"button", "select", "svg"} | {
     "html", "body", "div", "main", "article", "section", "header", "ul", "ol", "dl", "table", "tbody", "thead", "tfoot", "tr",
     "figcaption", "form", "fieldset", "address", "center", "details", "summary", "hr",
@@ -205,11 +206,15 @@ def main_text(page: str) -> str:
     while around and tree.tag[around] not in ("article", "main"):
         around = tree.parent[around]
     best = around or best
+    while best and not around and chars[tree.parent[best]] == chars[best]:  # a wrapper's neighbours are the article's
+        best = tree.parent[best]
+    level = tree.parent[best] if best else -1
     kept = [False] * n
     for k in range(n):
-        beside = k and best and tree.parent[k] == tree.parent[best] and score[k] >= 0.2 * score[best] > 0
+        beside = k and tree.parent[k] == level and (tree.tag[k] in HEADINGS or 2 * linked[k] < chars[k] or score[k] >= 0.2 * score[best] > 0)
         kept[k] = k == best or bool(beside) or bool(k) and kept[tree.parent[k]]
-    return "\n".join(text for node, text, in_links in blocks if kept[node] and not (tree.tag[node] == "li" and in_links > 0.8 * len(text)))
+    shown = [block for block in blocks if kept[block[0]] or block[0] == level and 2 * block[2] < len(block[1])]
+    return "\n".join(text for node, text, in_links in shown if not (tree.tag[node] == "li" and in_links > 0.8 * len(text)))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -288,6 +288,14 @@ def test_wrappers_named_after_side_elements_keep_the_article(name):
     assert page_text.main_text('<div class="ad">Buy, buy, buy, buy now</div><article><p>Short.</p></article>') == "Short."
 
 
+def test_text_beside_the_best_container_stays():
+    text = "".join(f"<p>Part {k}, of a long, long text.</p>" for k in range(20))
+    links = '<div><a href="/a">Home</a> <a href="/b">Shop</a></div>'
+    for body in (f'<div class="text">{text}</div>', f'<div><div class="text">{text}</div></div>'):
+        found = page_text.main_text(f"<body><div>{links}<h1>Title</h1><p>Intro</p>{body}<div><p>Short section</p></div>loose words<p>Ending</p></div></body>").split("\n")
+        assert found[:3] == ["Title", "Intro", "Part 0, of a long, long text."] and found[-3:] == ["Short section", "loose words", "Ending"] and len(found) == 25
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs, labels, tmp_path):
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     kept = docs
