@@ -32,12 +32,12 @@ NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([
 
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
 VOID = {"hr", "br", "img", "input", "meta", "link", "source", "wbr", "area", "base", "col", "embed", "track", "param"}
-LEFT_OUT = {"nav", "footer", "aside", "dialog", "menu", "button", "select", "svg", "head", "figure", "object", "canvas"}
+LEFT_OUT = {"nav", "footer", "aside", "dialog", "menu", "button", "select", "svg", "head", "object", "canvas"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-PARAGRAPHS = HEADINGS | {"p", "li", "td", "th", "pre", "blockquote", "dd", "dt"}
+PARAGRAPHS = HEADINGS | {"p", "li", "td", "th", "pre", "blockquote", "dd", "dt", "figcaption"}
 BLOCKS = PARAGRAPHS | LEFT_OUT - {"button", "select", "svg"} | {
     "html", "body", "div", "main", "article", "section", "header", "ul", "ol", "dl", "table", "tbody", "thead", "tfoot", "tr",
-    "figcaption", "form", "fieldset", "address", "center", "details", "summary", "hr",
+    "figure", "form", "fieldset", "address", "center", "details", "summary", "hr",
 }
 #: An opening tag ends an open element of these.
 CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -181,6 +181,31 @@ def _article_blocks(tree: Tree) -> list[tuple[int, str, int]]:
     return [block for block in tree.blocks if not out[block[0]]]
 
 
+def _without_menus(tree: Tree, blocks: list[tuple[int, str, int]], best: int) -> list[tuple[int, str, int]]:
+    """Leave out lists of links before the running text, and after it where no heading or colon leads to them and the article has ended."""
+    n = len(tree.tag)
+    lists, inside = [0] * n, [False] * n
+    for k in range(1, n):
+        above = tree.parent[k]
+        lists[k] = lists[above] or (k if tree.tag[k] in ("ul", "ol", "li") else 0)
+        inside[k] = inside[above] or k == best and tree.tag[k] != "body"
+    chars, linked = Counter(), Counter()
+    for node, text, in_links in blocks:
+        chars[lists[node]] += len(text)
+        linked[lists[node]] += in_links
+    menus = {k for k in chars if k and linked[k] > 0.8 * chars[k]}
+    if not menus:
+        return blocks
+    running = [k for k, (node, _, _) in enumerate(blocks) if lists[node] not in menus]
+    first = next((k for k in running if inside[blocks[k][0]] or tree.tag[blocks[k][0]] not in HEADINGS), len(blocks))
+    last = running[-1] if running else -1
+    led_to = last >= 0 and (tree.tag[blocks[last][0]] in HEADINGS or blocks[last][1].endswith(":"))
+    return [
+        block for k, block in enumerate(blocks)
+        if lists[block[0]] not in menus or first < k and (k < last or led_to or inside[block[0]])
+    ]
+
+
 def main_text(page: str) -> str:
     """The article's blocks in page order, one per line."""
     tree = Tree(page)
@@ -211,10 +236,10 @@ def main_text(page: str) -> str:
     level = tree.parent[best] if best else -1
     kept = [False] * n
     for k in range(n):
-        beside = k and tree.parent[k] == level and (tree.tag[k] in HEADINGS or 2 * linked[k] < chars[k] or score[k] >= 0.2 * score[best] > 0)
+        beside = k and tree.parent[k] == level and (tree.tag[k] in HEADINGS | {"ul", "ol"} or 2 * linked[k] < chars[k] or score[k] >= 0.2 * score[best] > 0)
         kept[k] = k == best or bool(beside) or bool(k) and kept[tree.parent[k]]
     shown = [block for block in blocks if kept[block[0]] or block[0] == level and 2 * block[2] < len(block[1])]
-    return "\n".join(text for node, text, in_links in shown if not (tree.tag[node] == "li" and in_links > 0.8 * len(text)))
+    return "\n".join(text for _, text, _ in _without_menus(tree, shown, best))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -296,6 +296,16 @@ def test_text_beside_the_best_container_stays():
         assert found[:3] == ["Title", "Intro", "Part 0, of a long, long text."] and found[-3:] == ["Short section", "loose words", "Ending"] and len(found) == 25
 
 
+def test_linked_sources_and_captions_stay_and_menus_go():
+    links = "<ul><li><a href='/a'>One work</a></li><li><a href='/b'>Another work</a></li></ul>"
+    text = f"<h1>Title</h1><p>First, long paragraph.</p><figure><img src='x'><figcaption>A caption</figcaption></figure><p>Second one.</p><h2>Sources</h2>{links}"
+    whole = "Title\nFirst, long paragraph.\nA caption\nSecond one.\nSources\nOne work\nAnother work"
+    menu = "<ul><li><a href='/'>Home</a></li><li><a href='/shop'>Shop</a></li></ul>"
+    for page in (f"<article>{text}</article>", f"<article>{menu}{text}</article>", f"<body>{menu}{text}</body>", f"<body>{menu}<div>{text}</div>{menu.replace('ul', 'nav')}</body>"):
+        assert page_text.main_text(page) == whole
+    assert page_text.main_text(f"<body>{menu}<p>First, long paragraph.</p>{menu}</body>") == "First, long paragraph."
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs, labels, tmp_path):
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     kept = docs
