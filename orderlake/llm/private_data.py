@@ -116,6 +116,8 @@ DISGUISE = re.compile(
 ODD_CHARACTER = re.compile(f"[{INVISIBLE}{re.escape(''.join(map(chr, DOUBLES)))}]")
 BRACKETED_SIGN = re.compile(r"[\[({<]\s*(?:at|dot|@|\.)\s*[\])}>]", re.IGNORECASE)
 
+PLUS = re.compile(rf"\bplus\s+{_DIGIT}\b")
+
 
 @lru_cache
 def _spelled(words: tuple[str, ...]) -> re.Pattern:
@@ -132,6 +134,8 @@ def may_hide(text: str) -> bool:
     lowered = text.lower()
     if "dot" in lowered and re.search(r"\sdot\s", lowered):
         return True
+    if "plus" in lowered and PLUS.search(lowered):
+        return True
     words = tuple(w for w in DIGIT_WORDS if w in lowered)
     return bool(words) and _spelled(words).search(lowered) is not None
 

@@ -174,6 +174,7 @@ def test_plain_identifiers_match_the_patterns():
     ("mail joe (at) example [dot] com now", "joe (at) example [dot] com"), ("joe at example dot com", "joe at example dot com"),
     ("ip １２.3４.5.６ x", "１２.3４.5.６"), ("jоhn@exаmple.com", "jоhn@exаmple.com"),
     ("call plus four four two zero seven nine four six zero", "plus four four two zero seven nine four six zero"),
+    ("call plus 44 20 7946 0958", "plus 44 20 7946 0958"),
     ("look at the dot there", None), ("1" * 50_000, None),
 ])
 def test_disguised_identifiers_map_back_to_the_source(text, found):
@@ -181,6 +182,14 @@ def test_disguised_identifiers_map_back_to_the_source(text, found):
     assert [text[a:b] for kind in spans.values() for a, b in kind] == ([found] if found else [])
 
 
+def test_quick_look_sees_every_rewritten_text():
+    rng = random.Random(6)
+    parts = ["plus", "Plus", "one", "Two", "seven", "44", "7", "dot", "at", "com", "pl", "joe", "the", "[at]", "( dot )", "{.}", "a\u200bb", "\uff11", "."]
+    for _ in range(20_000):
+        text = "".join(rng.choice(parts) + rng.choice(["", " ", " ", "  ", "-", ", ", "."]) for _ in range(rng.randint(1, 6)))
+        assert private_data.may_hide(text) or private_data.normalised(text)[0] == text
+
+
 def test_near_copies_match_brute_force(docs):
     sets = []
     for text in odd_texts():
