@@ -104,15 +104,20 @@ _DIGIT = f"(?:{'|'.join(DIGIT_WORDS)}|[0-9]+)"
 _DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
 #: Ends of domain names after which a plain "at" counts as a sign.
 _ENDINGS = "com|org|net|edu|gov|info|io|co|eu|uk|us|de|fr|es|it|nl|ch|at"
-#: What the copy rewrites: invisible characters, bracketed or spelled signs, runs of three or more spelled digits.
+_WORD = f"(?:{'|'.join(DIGIT_WORDS)})"
+#: Digits between dots, as in IP addresses; the bound keeps long lists of numbers linear.
+_PART = rf"(?:{_WORD}(?:[\s,-]+{_DIGIT}\b){{0,9}}|[0-9]+)\b"
+#: What the copy rewrites: invisible characters, bracketed or spelled signs, spelled digits in runs of three or more or beside dots.
 DISGUISE = re.compile(
     rf"(?P<gone>[{INVISIBLE}]+)"
     rf"|(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|(?<=\w)\s+at\s+(?=[a-z0-9-]+{_DOT}(?:[a-z0-9-]+{_DOT})*(?:{_ENDINGS})\b))"
     rf"|(?P<dot>(?<=\w){_DOT}(?=\w))"
     rf"|(?P<plus>\bplus\s+(?={_DIGIT}\b))"
-    rf"|(?P<digits>\b(?:{'|'.join(DIGIT_WORDS)})(?:[\s,-]+{_DIGIT}\b){{2,}})",
+    rf"|(?P<dotted>\b{_PART}(?:(?:{_DOT}|\.){_PART})+)"
+    rf"|(?P<digits>\b{_WORD}(?:[\s,-]+{_DIGIT}\b){{2,}})",
     re.IGNORECASE,
 )
+DIGIT_OR_DOT = re.compile(rf"(?P<dot>{_DOT}|\.)|{_DIGIT}", re.IGNORECASE)
 ODD_CHARACTER = re.compile(f"[{INVISIBLE}{re.escape(''.join(map(chr, DOUBLES)))}]")
 BRACKETED_SIGN = re.compile(r"[\[({<]\s*(?:at|dot|@|\.)\s*[\])}>]", re.IGNORECASE)
 
@@ -122,7 +127,7 @@ PLUS = re.compile(rf"\bplus\s+{_DIGIT}\b")
 @lru_cache
 def _spelled(words: tuple[str, ...]) -> re.Pattern:
     any_of = "|".join(words)
-    return re.compile(rf"(?:{any_of})[\s,-]+(?:{any_of}|[0-9])")
+    return re.compile(rf"(?:{any_of})(?:[\s,-]+|\.)(?:{any_of}|[0-9])|[0-9]\.(?:{any_of})")
 
 
 def may_hide(text: str) -> bool:
@@ -156,10 +161,10 @@ def normalised(text: str) -> tuple[str, list[int], list[int]]:
     for m in DISGUISE.finditer(plain):
         copy(done, m.start())
         kind = m.lastgroup
-        if kind == "digits":
-            for word in re.finditer(_DIGIT, m[0], re.IGNORECASE):
-                if word[0].lower() in DIGIT_WORDS:
-                    parts.append(DIGIT_WORDS[word[0].lower()])
+        if kind in ("digits", "dotted"):
+            for word in DIGIT_OR_DOT.finditer(m[0]):
+                if word["dot"] or word[0].lower() in DIGIT_WORDS:
+                    parts.append("." if word["dot"] else DIGIT_WORDS[word[0].lower()])
                     starts.append(m.start() + word.start())
                     ends.append(m.start() + word.end())
                 else:

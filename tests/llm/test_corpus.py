@@ -175,7 +175,9 @@ def test_plain_identifiers_match_the_patterns():
     ("ip １２.3４.5.６ x", "１２.3４.5.６"), ("jоhn@exаmple.com", "jоhn@exаmple.com"),
     ("call plus four four two zero seven nine four six zero", "plus four four two zero seven nine four six zero"),
     ("call plus 44 20 7946 0958", "plus 44 20 7946 0958"),
-    ("look at the dot there", None), ("1" * 50_000, None),
+    ("ip one nine two dot one six eight dot zero dot one.", "one nine two dot one six eight dot zero dot one"),
+    ("ip 192 dot one six eight [.] 0.one now", "192 dot one six eight [.] 0.one"), ("plus four four dot two zero dot 7946 dot 0958", "plus four four dot two zero dot 7946 dot 0958"),
+    ("one, " * 20_000 + "1 " * 20_000, None), ("look at the dot there", None), ("1" * 50_000, None),
 ])
 def test_disguised_identifiers_map_back_to_the_source(text, found):
     spans = private_data.all_spans(text, private_data.plain_spans(text))
