@@ -102,15 +102,17 @@ INVISIBLE = "­​‌‍⁠﻿"
 DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 _DIGIT = f"(?:{'|'.join(DIGIT_WORDS)}|[0-9]+)"
 _DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
-#: Ends of domain names after which a plain "at" counts as a sign.
+#: Ends of domain names after which a plain "at" counts as a sign whatever stands between; before others, "at the dot there" is prose.
 _ENDINGS = "com|org|net|edu|gov|info|io|co|eu|uk|us|de|fr|es|it|nl|ch|at"
+_PROSE = "the|a|an|this|that|each|every|any|some|one|no|another|which|what|my|your|his|her|its|our|their|first|last|next|polka|quantum"
+_DOMAIN = rf"(?:[a-z0-9-]+{_DOT})+(?:{_ENDINGS})\b|(?!(?:{_PROSE}){_DOT})(?:[a-z0-9-]+{_DOT})+[a-z]{{2,}}\b"
 _WORD = f"(?:{'|'.join(DIGIT_WORDS)})"
 #: Digits between dots, as in IP addresses; the bound keeps long lists of numbers linear.
 _PART = rf"(?:{_WORD}(?:[\s,-]+{_DIGIT}\b){{0,9}}|[0-9]+)\b"
 #: What the copy rewrites: invisible characters, bracketed or spelled signs, spelled digits in runs of three or more or beside dots.
 DISGUISE = re.compile(
     rf"(?P<gone>[{INVISIBLE}]+)"
-    rf"|(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|(?<=\w)\s+at\s+(?=[a-z0-9-]+{_DOT}(?:[a-z0-9-]+{_DOT})*(?:{_ENDINGS})\b))"
+    rf"|(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|(?<=\w)\s+at\s+(?={_DOMAIN}))"
     rf"|(?P<dot>(?<=\w){_DOT}(?=\w))"
     rf"|(?P<plus>\bplus\s+(?={_DIGIT}\b))"
     rf"|(?P<dotted>\b{_PART}(?:(?:{_DOT}|\.){_PART})+)"

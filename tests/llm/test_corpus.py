@@ -177,7 +177,10 @@ def test_plain_identifiers_match_the_patterns():
     ("call plus 44 20 7946 0958", "plus 44 20 7946 0958"),
     ("ip one nine two dot one six eight dot zero dot one.", "one nine two dot one six eight dot zero dot one"),
     ("ip 192 dot one six eight [.] 0.one now", "192 dot one six eight [.] 0.one"), ("plus four four dot two zero dot 7946 dot 0958", "plus four four dot two zero dot 7946 dot 0958"),
-    ("one, " * 20_000 + "1 " * 20_000, None), ("look at the dot there", None), ("1" * 50_000, None),
+    ("one, " * 20_000 + "1 " * 20_000, None),
+    *((f"write anna at firma dot {end} today", f"anna at firma dot {end}") for end in ("pl", "ca", "au", "jp", "in", "br", "se", "ru", "dev", "ai", "museum")),
+    ("anna at mail dot firma dot pl", "anna at mail dot firma dot pl"), ("stare at each dot in turn", None), ("look at polka dot dresses", None),
+    ("look at the dot there", None), ("1" * 50_000, None),
 ])
 def test_disguised_identifiers_map_back_to_the_source(text, found):
     spans = private_data.all_spans(text, private_data.plain_spans(text))
