@@ -109,14 +109,14 @@ _DOMAIN = rf"(?:[a-z0-9-]+{_DOT})+(?:{_ENDINGS})\b|(?!(?:{_PROSE}){_DOT})(?:[a-z
 _WORD = f"(?:{'|'.join(DIGIT_WORDS)})"
 #: Digits between dots, as in IP addresses; the bound keeps long lists of numbers linear.
 _PART = rf"(?:{_WORD}(?:[\s,-]+{_DIGIT}\b){{0,9}}|[0-9]+)\b"
-#: What the copy rewrites: invisible characters, bracketed or spelled signs, spelled digits in runs of three or more or beside dots.
+#: What the copy rewrites: invisible characters, bracketed or spelled signs, spelled digits in runs of three or more, beside dots or at the end of a number.
 DISGUISE = re.compile(
     rf"(?P<gone>[{INVISIBLE}]+)"
     rf"|(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|(?<=\w)\s+at\s+(?={_DOMAIN}))"
     rf"|(?P<dot>(?<=\w){_DOT}(?=\w))"
     rf"|(?P<plus>\bplus\s+(?={_DIGIT}\b))"
     rf"|(?P<dotted>\b{_PART}(?:(?:{_DOT}|\.){_PART})+)"
-    rf"|(?P<digits>\b{_WORD}(?:[\s,-]+{_DIGIT}\b){{2,}})",
+    rf"|(?P<digits>\b{_WORD}(?:[\s,-]+{_DIGIT}\b){{2,}}|(?<=[0-9][ -]){_WORD}(?:[ -]{_WORD}\b|(?=[.,;:!?)]|\s*$)))",
     re.IGNORECASE,
 )
 DIGIT_OR_DOT = re.compile(rf"(?P<dot>{_DOT}|\.)|{_DIGIT}", re.IGNORECASE)
@@ -129,7 +129,7 @@ PLUS = re.compile(rf"\bplus\s+{_DIGIT}\b")
 @lru_cache
 def _spelled(words: tuple[str, ...]) -> re.Pattern:
     any_of = "|".join(words)
-    return re.compile(rf"(?:{any_of})(?:[\s,-]+|\.)(?:{any_of}|[0-9])|[0-9]\.(?:{any_of})")
+    return re.compile(rf"(?:{any_of})(?:[\s,-]+|\.)(?:{any_of}|[0-9])|[0-9][. -](?:{any_of})")
 
 
 def may_hide(text: str) -> bool:
@@ -186,7 +186,7 @@ def plain_spans(text: str) -> dict[str, list[Span]]:
 
 
 def all_spans(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Span]]:
-    """The plain spans and those that only the normalised copy shows and no plain span of the kind touches."""
+    """The plain spans and those of the normalised copy that reach beyond each plain span of the kind."""
     if not may_hide(text):
         return plain
     copy, starts, ends = normalised(text)
@@ -195,7 +195,7 @@ def all_spans(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Span]]:
         taken = list(known)
         for a, b in FINDERS[kind](copy):
             span = (starts[a], ends[b - 1])
-            if not any(span[0] < e and s < span[1] for s, e in known):
+            if not any(s <= span[0] and span[1] <= e for s, e in known):
                 taken.append(span)
         out[kind] = sorted(taken)
     return out

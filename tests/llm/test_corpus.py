@@ -187,6 +187,18 @@ def test_disguised_identifiers_map_back_to_the_source(text, found):
     assert [text[a:b] for kind in spans.values() for a, b in kind] == ([found] if found else [])
 
 
+@pytest.mark.parametrize(("text", "kind"), [
+    ("john [dot] smith@example.com", "EMAIL"), ("john@example.com [dot] au", "EMAIL"), ("+44 20 79460 nine five eight", "PHONE"),
+    ("+44 20 7946 09 five eight", "PHONE"), ("+44 20 7946 095 eight", "PHONE"),
+])
+def test_partly_disguised_identifiers_are_masked_whole(text, kind):
+    plain = private_data.plain_spans(text)
+    spans = private_data.all_spans(text, plain)
+    assert spans[kind.lower()] == sorted([*plain[kind.lower()], (0, len(text))])
+    assert private_data.masked(f"{text}, or so", private_data.all_spans(f"{text}, or so", private_data.plain_spans(f"{text}, or so"))) == f"<{kind}>, or so"
+    assert private_data.masked("+44 20 7946 0958 one day", private_data.all_spans("+44 20 7946 0958 one day", private_data.plain_spans("+44 20 7946 0958 one day"))) == "<PHONE> one day"
+
+
 def test_quick_look_sees_every_rewritten_text():
     rng = random.Random(6)
     parts = ["plus", "Plus", "one", "Two", "seven", "44", "7", "dot", "at", "com", "pl", "joe", "the", "[at]", "( dot )", "{.}", "a\u200bb", "\uff11", "."]
