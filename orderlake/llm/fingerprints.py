@@ -4,7 +4,8 @@ A fingerprint keeps every hash of a text's five-word shingles that lies below a
 fixed fraction of all values. Longer texts have longer fingerprints, the union
 of two fingerprints is that of both texts together, and a small document's
 containment in a huge one can be told from the fingerprints alone. The smallest
-hash is kept in any case, so that every text with a word has a fingerprint.
+hash is kept in any case, so that every text with a word has a fingerprint;
+containment leaves it out where it lies above, as longer texts don't keep it.
 
 Each document is also compared with its successor in descending doc_id, and
 with an edited copy whose last third is the successor's beginning. Successors
@@ -32,8 +33,8 @@ from orderlake.llm.near_copies import shingle_sets
 from orderlake.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-#: One hash in so many is kept.
-SCALE = 8
+#: One hash in so many is kept: half of them, so that texts of a few sentences have several.
+SCALE = 2
 #: Ids of a chunk; as ids are unique, no chunk has more documents.
 CHUNK_IDS = 1024
 #: The last chunk: documents without an id.
@@ -66,9 +67,12 @@ def likeness(one: np.ndarray, other: np.ndarray) -> float:
     return shared / (len(np.union1d(one, other)))
 
 
-def containment(one: np.ndarray, other: np.ndarray) -> float:
-    """Estimated share of the first text's shingles that the second has too."""
-    return len(np.intersect1d(one, other)) / len(np.unique(one)) if len(one) else 1.0
+def containment(one: np.ndarray, other: np.ndarray) -> float | None:
+    """Estimated share of the first text's shingles that the second has too; None if no hash can tell."""
+    if not len(one):
+        return 1.0
+    told = np.unique(one[one < (1 << 32) // SCALE])
+    return len(np.intersect1d(told, other)) / len(told) if len(told) else None
 
 
 FINGERPRINTS = (

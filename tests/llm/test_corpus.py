@@ -248,6 +248,15 @@ def test_fingerprints_and_edits(docs):
     assert found[0].fingerprint == found[1].fingerprint and found[1].near_next == 1 and found[2].near_next > 0.8 and found[20].near_next == 0
 
 
+def test_short_texts_are_contained_in_long_ones():
+    long = words(3000, 50).split()
+    parts = [" ".join(long[k : k + n]) for n in (5, 20) for k in range(0, 2900, 29)]
+    whole, *short = fingerprints.sketches(pa.array([" ".join(long), *parts], pa.large_string()))
+    found = [fingerprints.containment(s, whole) for s in short]
+    assert set(found[:100]) == {1.0, None} and set(found[100:]) == {1.0}
+    assert np.mean([len(s) for s in short[100:]]) > 6
+
+
 def test_shared_passages_are_found_wherever_they_stand(docs):
     rows = defaultdict(list)
     for r in repeated_passages.repeated_passages(docs).collect():
