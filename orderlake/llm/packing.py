@@ -14,10 +14,8 @@ are ignored; an empty table gives no rows.
 
 from __future__ import annotations
 
-import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.llm.tokens import byte_ids
 from orderlake.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -33,23 +32,12 @@ BLOCK_SEQUENCES = 256
 #: Attention work of a token pair, relative to the other work of a token.
 QUADRATIC_COST = 1 / 1024
 
-#: The split pattern of the byte-level vocabulary.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-VOCABULARY = "byte_bpe_50k.tiktoken"
+#: A text that names the end-of-text token gets that token's id there, as with the vocabulary's own tokenizer.
+SPECIAL = "<|endoftext|>"
 
 PACKED = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-@lru_cache(maxsize=1)
-def tokenizer(folder: str):
-    """The byte-level vocabulary of 50,257 ids; special strings in a text are ordinary text."""
-    import tiktoken
-
-    with open(os.path.join(folder, VOCABULARY), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
 def cost(tokens):
     return tokens + QUADRATIC_COST * tokens * tokens
 
@@ -82,7 +70,6 @@ def packed_pieces(lengths: list[int], capacity: int = SEQUENCE_TOKENS) -> list[t
 
 
 def _pack(batches: Iterator[pa.RecordBatch], folder: str, capacity: int) -> Iterator[pa.RecordBatch]:
-    encoding = tokenizer(folder)
     task = TaskContext.get()
     made = (task.partitionId() if task else 0) << 32
     keys: list = []
@@ -106,7 +93,7 @@ def _pack(batches: Iterator[pa.RecordBatch], folder: str, capacity: int) -> Iter
 
     for batch in batches:
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            found = encoding.encode_ordinary(text.as_py() or "")
+            found = byte_ids(text.as_py() or "", folder, SPECIAL)
             ids.append(np.array([*found, END_TOKEN], "<u4"))
             keys.append(key)
             held += len(found) + 1

@@ -135,29 +135,35 @@ def test_shards_are_even_and_places_can_be_computed(docs):
     assert rows[5].slot * 4 + rows[5].shard == sharding.permuted(np.array([rows[5].row_number]), len(rows))[0]
 
 
-def test_packing_holds_every_token_once(docs):
-    import os
-
-    encoding = packing.tokenizer(os.environ["TOKENIZER_DIR"])
+def test_packing_holds_every_token_once(docs, byte_tokenizer):
     pieces, rows = defaultdict(list), packing.packed_sequences(docs.distinct()).collect()
     lengths = defaultdict(int)
     for r in rows:
         pieces[r.doc_id].append((r.start, np.frombuffer(r.ids, "<u4").tolist()))
         lengths[r.sequence_id] += len(r.ids) // 4
     for k, text in enumerate(odd_texts()):
-        assert [i for _, ids in sorted(pieces[k]) for i in ids] == [*encoding.encode_ordinary(text or ""), packing.END_TOKEN]
+        assert [i for _, ids in sorted(pieces[k]) for i in ids] == [*byte_tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_TOKEN]
     assert all(n == packing.SEQUENCE_TOKENS or n & (n - 1) == 0 for n in lengths.values())
 
 
-def test_vocabulary_gives_the_ids_of_its_json_form():
-    import os
-
-    from tokenizers import Tokenizer
-
-    json_form = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    json_form.encode_special_tokens = True
-    for text in filter(None, odd_texts()):
-        assert packing.tokenizer(os.environ["TOKENIZER_DIR"]).encode_ordinary(text) == json_form.encode(text, add_special_tokens=False).ids
+def test_registered_packing(spark, tmp_path, byte_tokenizer):
+    """Whole documents come back from the pieces, also from very long white space and named special tokens."""
+    texts = ["one two", None, "a <|endoftext|> b", "x" + " " * 2_000_000 + "y", "\t\n" * 600_000, words(5000, 9)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found, places = defaultdict(list), defaultdict(list)
+    for r in packing.document_packing(spark, str(tmp_path)).collect():
+        found[r.doc_id].append((r.start, r.length, r.ids_crc32, r.doc_tokens))
+        places[r.sequence_id].append((r.offset, r.length))
+    for k, text in enumerate(texts):
+        ids = np.array([*byte_tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        at = 0
+        for start, length, crc, total in sorted(found[k]):
+            assert start == at and total == len(ids) and crc == zlib.crc32(ids[start : start + length].tobytes())
+            at += length
+        assert at == len(ids)
+    for pieces in places.values():
+        pieces.sort()
+        assert [o for o, _ in pieces] == [sum(n for _, n in pieces[:i]) for i in range(len(pieces))]
 
 
 def test_plain_identifiers_match_the_patterns():
