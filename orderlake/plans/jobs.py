@@ -25,7 +25,7 @@ from orderlake.schemas import (
 from orderlake.sources import events as ev
 from orderlake.sources import messages as msg
 from orderlake.sources.lake import Lake
-from orderlake.sources.sinks import BRONZE_CLUSTERING, append_bronze, read_or_empty, read_table_at, write_jsonl, write_table
+from orderlake.sources.sinks import BRONZE_CLUSTERING, append_bronze, read_or_empty, read_table_at, replace_table, write_jsonl, write_table
 
 DIM_COLUMNS = [
     "product_id", "product_name", "category", "avg_unit_price", "first_seen_timestamp", "last_updated_timestamp",
@@ -39,32 +39,31 @@ REFRESH_ORDER = ("orders_cleaned", "dim_products", "fact_orders", "agg_daily_sal
 def publish_silver(bronze: DataFrame, lake: Lake) -> DataFrame:
     """Rebuild the cleaned orders: by order date, clustered on category and customer."""
     silver = cleaning.clean_orders(bronze)
-    write_table(silver, lake.path("orders_cleaned"), partition_by="order_date", cluster_by=("category", "customer_id"))
+    replace_table(silver, lake, "orders_cleaned", partition_by="order_date", cluster_by=("category", "customer_id"))
     return read_table_at(bronze.sparkSession, lake.path("orders_cleaned"), SILVER_COLUMNS)
 
 
 def publish_dimension(silver: DataFrame, lake: Lake) -> DataFrame:
-    write_table(marts.build_product_dimension(silver), lake.path("dim_products"))
+    replace_table(marts.build_product_dimension(silver), lake, "dim_products")
     return read_table_at(silver.sparkSession, lake.path("dim_products"), DIM_COLUMNS)
 
 
 def publish_facts(silver: DataFrame, lake: Lake) -> DataFrame:
     """Rebuild the fact table: by order date, clustered on product and customer."""
     facts = marts.build_order_facts(silver)
-    write_table(facts, lake.path("fact_orders"), partition_by="order_date", cluster_by=("product_id", "customer_id"))
+    replace_table(facts, lake, "fact_orders", partition_by="order_date", cluster_by=("product_id", "customer_id"))
     return read_table_at(silver.sparkSession, lake.path("fact_orders"), FACT_COLUMNS)
 
 
 def publish_daily_sales(facts: DataFrame, lake: Lake) -> DataFrame:
     """Rebuild daily sales, one folder per order date so dates can be refreshed alone."""
-    write_table(marts.build_daily_sales(facts), lake.path("agg_daily_sales"), partition_by="order_date",
-                cluster_by=("category",))
+    replace_table(marts.build_daily_sales(facts), lake, "agg_daily_sales", partition_by="order_date", cluster_by=("category",))
     return read_table_at(facts.sparkSession, lake.path("agg_daily_sales"), DAILY_SALES_COLUMNS)
 
 
 def publish_history(bronze: DataFrame, lake: Lake) -> DataFrame:
     """Rebuild the version history of all cleaned orders, by order date."""
-    write_table(history.order_history(bronze), lake.path("order_history"), partition_by="order_date", cluster_by=("order_id", "valid_from"))
+    replace_table(history.order_history(bronze), lake, "order_history", partition_by="order_date", cluster_by=("order_id", "valid_from"))
     return read_table_at(bronze.sparkSession, lake.path("order_history"), HISTORY_COLUMNS)
 
 
@@ -87,9 +86,10 @@ def publish_reviews(silver: DataFrame, lake: Lake, limit: int | None = None, som
     spark = silver.sparkSession
     scored = reviews.enrich_reviews(silver, limit=limit)
     if some or some is None and not silver.isEmpty():
-        write_table(scored, lake.path("ai_enriched_reviews"))
+        replace_table(scored, lake, "ai_enriched_reviews")
         stored = read_table_at(spark, lake.path("ai_enriched_reviews"), SCORED_REVIEW_COLUMNS)
-        write_jsonl(stored, lake.path("ai_enriched_reviews_export"))
+        write_jsonl(stored, lake.spare_path("ai_enriched_reviews_export"))
+        lake.switch("ai_enriched_reviews_export")
     return read_or_empty(spark, lake.path("ai_enriched_reviews"), scored)
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import cleaning, incremental, marts
 from orderlake.operators import audits as audit_ops
-from orderlake.plans import jobs
-from orderlake.session import configure
+from orderlake.plans import jobs, upkeep, views
+from orderlake.session import configure, fresh_dir
 from orderlake.sources import events as ev
 from orderlake.sources import messages as msg
 from orderlake.sources.generate import generate_order_events as generate
@@ -46,6 +46,14 @@ def quarantine_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.quarantine_event_lines(read_event_lines(spark, data_dir), lake, next_load_time(spark, data_dir))
 
 
+def reload_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the buffered lines, then repair the quarantined ones that only quote their numbers and load them too."""
+    configure(spark)
+    lake, load_time = Lake.fresh(spark), next_load_time(spark, data_dir)
+    jobs.quarantine_event_lines(read_event_lines(spark, data_dir), lake, load_time)
+    return upkeep.reload_quarantined_lines(spark, lake, load_time + LOAD_INTERVAL)
+
+
 def read_reviews_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review fields read from the raw buffer, as used when silver is missing."""
     return ev.review_fields_from_lines(read_event_lines(configure(spark), data_dir))
@@ -93,6 +101,12 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.refresh_all(read_bronze(spark, data_dir), Lake.fresh(spark))
 
 
+def publish_reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild all tables and both reporting views under their lasting names in the database `orderlake`."""
+    configure(spark)
+    return views.publish_reporting_views(read_bronze(spark, data_dir), Lake(fresh_dir(spark, "lake"), database="orderlake"))
+
+
 def build_and_check(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     return jobs.build_and_check(read_bronze(spark, data_dir), Lake.fresh(spark))

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.sources.lake import Lake
+
 BRONZE_CLUSTERING = ("category", "customer_id")
 
 JSON_WRITE_OPTIONS = {
@@ -43,6 +45,12 @@ def write_table(
         df.write.mode(mode).parquet(path)
 
 
+def replace_table(df: DataFrame, lake: Lake, table: str, partition_by: str | None = None, cluster_by: Sequence[str] = ()) -> None:
+    """Replace all rows of a table at once; if the write fails, the old rows stay."""
+    write_table(df, lake.spare_path(table), partition_by=partition_by, cluster_by=cluster_by)
+    lake.switch(table)
+
+
 def read_table_at(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read a written table back in its declared column order.
 
