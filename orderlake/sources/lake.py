@@ -34,7 +34,7 @@ LAYERS = {
 #: Tables with two folders.
 REPLACED = frozenset({
     "orders_cleaned", "order_history", "dim_products", "fact_orders", "agg_daily_sales", "ai_enriched_reviews",
-    "ai_enriched_reviews_export", "quarantine_event_lines", "review_audits",
+    "ai_enriched_reviews_export", "quarantine_event_lines", "review_audits", "sales_changes",
 })
 #: Those of them that also get a name in the session's catalogue, if the lake has a database there.
 NAMED = ("orders_cleaned", "order_history", "dim_products", "fact_orders", "agg_daily_sales", "ai_enriched_reviews")
