@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from orderlake.sources.tables import read_table
 
-#: A comment, a declaration, or a tag; quoted attribute values may hold any sign.
-MARKUP = re.compile(r"""<!--|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""")
+#: A comment, a declaration, or a tag. Quotes only hold a value together behind an equals sign.
+MARKUP = re.compile(r"""<!--|<[!?][^>]*+(>?)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]|=\s*+(?:"[^"]*+"|'[^']*+'|))*+)(>?)""")
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
@@ -51,11 +51,22 @@ SIDE_WORDS = {
 }
 #: Those of them that mark replies, which can be longer than the article.
 REPLY_WORDS = {"comment", "comments", "disqus", "replies", "reply"}
+#: Those that also count inside an article, where others often are names of its parts or of their looks.
+CLEAR_WORDS = REPLY_WORDS | {
+    "ad", "ads", "advert", "advertisement", "sponsor", "sponsored", "promo", "share", "sharing", "social", "newsletter", "subscribe", "signup", "related",
+    "recommended", "breadcrumb", "breadcrumbs", "cookie", "cookies", "pagination", "navigation",
+}
 
 
-def _side_words(attributes: str) -> set[str]:
-    words = (w for m in NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", m[1] or m[2] or m[3] or "").lower()))
-    return SIDE_WORDS.intersection(words)
+def _side_words(attributes: str, inside: bool) -> set[str]:
+    """Marks of side elements; inside an article only clear ones, and of names only whole ones like `sidebar`."""
+    found = set()
+    for m in NAMED.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").split():
+            words = re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+            known = SIDE_WORDS.intersection(words)
+            found |= known & CLEAR_WORDS if inside and len(words) > 1 else known
+    return found
 
 
 class Tree:
@@ -76,6 +87,8 @@ class Tree:
     def _flush(self) -> None:
         if self._text:
             text = " ".join(html.unescape("".join(self._text)).split())
+            if text:
+                self._close("head")  # text ends a head that was left open
             if text and not self.out[self._stack[-1]]:
                 self.blocks.append((self._stack[-1], text, min(self._linked, len(text))))
             self._text, self._linked = [], 0
@@ -96,14 +109,17 @@ class Tree:
                 self._text.append(piece)
                 self._linked += len(piece) if links else 0
             at = m.end()
+            if m[0] != "<!--" and not (m[1] or m[5]):  # no tag, as it never ends
+                at = m.start()
+                break
             if m[0] == "<!--":
                 at = page.find("-->", at) + 3
                 if at < 3:
                     at = len(page)
                 continue
-            if not m[2]:
+            if not m[3]:
                 continue
-            tag, closing = m[2].lower(), bool(m[1])
+            tag, closing = m[3].lower(), bool(m[2])
             if hushed:  # inside a button or drawing, until it ends
                 hushed = "" if closing and tag == hushed else hushed
             elif tag in RAW and not closing:
@@ -114,13 +130,13 @@ class Tree:
             elif tag == "br":
                 self._text.append(" ")
             elif tag in ("button", "select", "svg") and not closing:
-                hushed = tag
+                hushed = "" if m[4].endswith("/") else tag
             elif tag in BLOCKS:
                 self._flush()
                 if closing:
                     self._close(tag)
                 else:
-                    self._start(tag, m[3])
+                    self._start(tag, m[4])
         if not hushed:
             self._text.append(page[at:])
         self._flush()
@@ -132,8 +148,11 @@ class Tree:
             self._close(self.tag[self._stack[-1]])
         if tag in VOID:
             return
+        if tag != "head":
+            self._close("head")
         above = self._stack[-1]
-        words = _side_words(attributes) if attributes else set()
+        inside = bool(self._open["article"] or self._open["main"])
+        words = _side_words(attributes, inside) if attributes and not (inside and tag in PARAGRAPHS) else set()
         out = tag in LEFT_OUT
         if tag == "header":  # an article's own header holds its title
             out = not self._open["article"] and not self._open["main"]

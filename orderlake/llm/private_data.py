@@ -104,22 +104,27 @@ _DIGIT = f"(?:{'|'.join(DIGIT_WORDS)}|[0-9]+)"
 _DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
 #: Ends of domain names after which a plain "at" counts as a sign whatever stands between; before others, "at the dot there" is prose.
 _ENDINGS = "com|org|net|edu|gov|info|io|co|eu|uk|us|de|fr|es|it|nl|ch|at"
+#: Other ends: those of countries, which have two letters, and general ones that aren't everyday words.
+_OTHER_ENDINGS = (
+    "(?!(?:ah|an|eh|go|he|hi|if|oh|ok|on|or|ox|up|we)\\b)[a-z]{2}|aero|app|asia|biz|blog|cat|coop|dev|gmbh|int|jobs|llc|ltd|mil|mobi|museum|name|"
+    "online|post|pro|shop|site|tech|tel|travel|website|wiki|xxx|xyz"
+)
 _PROSE = "the|a|an|this|that|each|every|any|some|one|no|another|which|what|my|your|his|her|its|our|their|first|last|next|polka|quantum"
-_DOMAIN = rf"(?:[a-z0-9-]+{_DOT})+(?:{_ENDINGS})\b|(?!(?:{_PROSE}){_DOT})(?:[a-z0-9-]+{_DOT})+[a-z]{{2,}}\b"
+_DOMAIN = rf"(?:[a-z0-9-]+{_DOT})+(?:{_ENDINGS})\b|(?!(?:{_PROSE}){_DOT})(?:[a-z0-9-]+{_DOT})+(?:{_OTHER_ENDINGS})\b"
 _WORD = f"(?:{'|'.join(DIGIT_WORDS)})"
 #: Digits between dots, as in IP addresses; the bound keeps long lists of numbers linear.
 _PART = rf"(?:{_WORD}(?:[\s,-]+{_DIGIT}\b){{0,9}}|[0-9]+)\b"
 #: What the copy rewrites: invisible characters, bracketed or spelled signs, spelled digits in runs of three or more, beside dots or at the end of a number.
 DISGUISE = re.compile(
     rf"(?P<gone>[{INVISIBLE}]+)"
-    rf"|(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|(?<=\w)\s+at\s+(?={_DOMAIN}))"
+    rf"|(?P<at>(?<!\s)\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|(?<=\w)\s+at\s+(?={_DOMAIN}))"
     rf"|(?P<dot>(?<=\w){_DOT}(?=\w))"
     rf"|(?P<plus>\bplus\s+(?={_DIGIT}\b))"
     rf"|(?P<dotted>\b{_PART}(?:(?:{_DOT}|\.){_PART})+)"
     rf"|(?P<digits>\b{_WORD}(?:[\s,-]+{_DIGIT}\b){{2,}}|(?<=[0-9][ -]){_WORD}(?:[ -]{_WORD}\b|(?=[.,;:!?)]|\s*$)))",
     re.IGNORECASE,
 )
-DIGIT_OR_DOT = re.compile(rf"(?P<dot>{_DOT}|\.)|{_DIGIT}", re.IGNORECASE)
+DIGIT_OR_DOT = re.compile(rf"(?P<dot>(?<!\s){_DOT}|\.)|{_DIGIT}", re.IGNORECASE)
 ODD_CHARACTER = re.compile(f"[{INVISIBLE}{re.escape(''.join(map(chr, DOUBLES)))}]")
 BRACKETED_SIGN = re.compile(r"[\[({<]\s*(?:at|dot|@|\.)\s*[\])}>]", re.IGNORECASE)
 

@@ -186,7 +186,9 @@ def test_plain_identifiers_match_the_patterns():
     ("one, " * 20_000 + "1 " * 20_000, None),
     *((f"write anna at firma dot {end} today", f"anna at firma dot {end}") for end in ("pl", "ca", "au", "jp", "in", "br", "se", "ru", "dev", "ai", "museum")),
     ("anna at mail dot firma dot pl", "anna at mail dot firma dot pl"), ("stare at each dot in turn", None), ("look at polka dot dresses", None),
-    ("look at the dot there", None), ("1" * 50_000, None),
+    ("look at the dot there", None), ("1" * 50_000, None), ("good at connect dot puzzles", None), ("arrived at platform dot matrix", None),
+    ("me at noon dot dot", None), ("we sat at tables dot or line", None), ("one" + " \n" * 500_000 + "or more", None), ("( " * 300_000, None),
+    ("x" + " " * 1_000_000 + "(at)" + " " * 1_000_000 + "y", None),
 ])
 def test_disguised_identifiers_map_back_to_the_source(text, found):
     spans = private_data.all_spans(text, private_data.plain_spans(text))
@@ -347,6 +349,20 @@ def test_linked_sources_and_captions_stay_and_menus_go():
     assert page_text.main_text(f"<body>{menu}<p>First, long paragraph.</p>{menu}</body>") == "First, long paragraph."
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ('<body><svg class="i"/><p>Text one, two.</p></body>', "Text one, two."),
+    ("<html><head><title>t</title><body><p>Text</p></body>", "Text"), ("<head><title>t</title>Hello <b>you</b>", "Hello you"),
+    ('<article><div class="post-header"><h1>Title</h1></div><div class="overflow-hidden"><p>One.</p></div><p class="side-effects">Two.</p>'
+     '<section id="search-algorithms"><p>Three.</p></section><div class="share-buttons">Share</div><div id="sidebar">News</div></article>', "Title\nOne.\nTwo.\nThree."),
+    ("""<p title='it"s'>a</p><p class="x"">b > c</p><p title="d > e">f</p>""", "a\nb > c\nf"),
+    *((f"<p>x</p>{odd * 200_000}", None) for odd in ("<a ", '<a b=">" ', "<! ", "<!--", "<p class='", "<")),
+])
+def test_faulty_and_plain_html_keeps_its_text(page, text):
+    """Unclosed markup is text and takes linear time."""
+    found = page_text.main_text(page)
+    assert found == text if text else found.startswith("x")
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs, labels, tmp_path):
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     kept = docs
