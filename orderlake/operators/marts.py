@@ -187,3 +187,21 @@ def late_revenue_share(silver: DataFrame, after_days: int = 1) -> DataFrame:
         F.coalesce("late_revenue", F.lit(0)).cast("double") / F.col("total_revenue").cast("double"),
     )
     return per_day.withColumn("late_revenue_share", share)
+
+
+CUBE_DIMENSIONS = ("order_date", "category", "customer_city", "payment_method")
+
+
+def sales_cube(facts: DataFrame) -> DataFrame:
+    """Orders, distinct customers and revenue for all combinations of the four dimensions, with every subtotal.
+
+    ``level`` names the dimensions of a row; the others are null. Facts are first
+    reduced to one row per customer and combination, so the sixteen levels are
+    made from far fewer rows, and no level adds up customers of another.
+    """
+    per_customer = facts.groupBy(*CUBE_DIMENSIONS, "customer_id").agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amount"))
+    level = F.concat_ws(",", *[F.when(F.grouping(d) == 0, d) for d in CUBE_DIMENSIONS])
+    return per_customer.cube(*CUBE_DIMENSIONS).agg(
+        level.alias("level"), F.sum("n").alias("total_orders"), F.countDistinct("customer_id").alias("unique_customers"),
+        F.sum("amount").cast("decimal(38,9)").alias("total_revenue"),
+    ).select("level", *CUBE_DIMENSIONS, "total_orders", "unique_customers", "total_revenue")

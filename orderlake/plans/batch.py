@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import cleaning, customers, marts, profiling, quality, reviews
+from orderlake.operators import cleaning, customers, marts, names, profiling, quality, reviews
 from orderlake.session import configure
 from orderlake.sources.tables import read_audits, read_bronze, read_catalog, read_order_messages
 
@@ -268,3 +268,13 @@ def catalog_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_event_restatement_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order date, how much of its final revenue was loaded over a day late."""
     return marts.late_revenue_share(_silver(spark, data_dir), after_days=1)
+
+
+def recover_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders without a known product ID, matched to the catalogue by name."""
+    return names.recover_product_ids(_silver(spark, data_dir), read_catalog(spark, data_dir), max_edits=2)
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by date, category, city and payment method, with all subtotals."""
+    return marts.sales_cube(_facts(spark, data_dir))

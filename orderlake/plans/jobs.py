@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import cleaning, history, incremental, marts, quality, reviews
+from orderlake.operators import cleaning, history, incremental, marts, quality, reviews, summaries
 from orderlake.schemas import (
     BRONZE_COLUMNS,
     DAILY_SALES_COLUMNS,
@@ -67,6 +67,18 @@ def publish_history(bronze: DataFrame, lake: Lake) -> DataFrame:
     return read_table_at(bronze.sparkSession, lake.path("order_history"), HISTORY_COLUMNS)
 
 
+def publish_daily_customers(facts: DataFrame, lake: Lake) -> DataFrame:
+    """Rebuild the stored customer summaries of each order date and category."""
+    replace_table(summaries.daily_customers(facts), lake, "daily_customers")
+    return read_table_at(facts.sparkSession, lake.path("daily_customers"), ["order_date", "category", "customers"])
+
+
+def publish_load_profiles(bronze: DataFrame, lake: Lake) -> DataFrame:
+    """Rebuild the stored value distributions of each load date."""
+    replace_table(summaries.load_profiles(bronze), lake, "load_profiles")
+    return read_table_at(bronze.sparkSession, lake.path("load_profiles"), ["load_date", "measure", "n_values", "distribution"])
+
+
 def score_bronze_reviews(bronze: DataFrame, lake: Lake, limit: int | None = None) -> DataFrame:
     """Score the cleaned orders of a bronze table and publish them.
 

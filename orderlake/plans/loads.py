@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import cleaning, incremental, marts
+from orderlake.operators import cleaning, incremental, marts, outcomes, summaries
 from orderlake.operators import audits as audit_ops
 from orderlake.plans import jobs, upkeep, views
 from orderlake.session import configure, fresh_dir
@@ -19,7 +19,7 @@ from orderlake.sources import events as ev
 from orderlake.sources import messages as msg
 from orderlake.sources.generate import generate_order_events as generate
 from orderlake.sources.lake import Lake
-from orderlake.sources.tables import read_bronze, read_catalog, read_event_lines
+from orderlake.sources.tables import read_bronze, read_catalog, read_event_lines, read_order_messages
 
 LOAD_INTERVAL = dt.timedelta(minutes=15)
 RESTATEMENT_WINDOW = dt.timedelta(days=7)
@@ -163,3 +163,23 @@ def build_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the version history of every cleaned order."""
     configure(spark)
     return jobs.publish_history(read_bronze(spark, data_dir), Lake.fresh(spark))
+
+
+def customer_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active, new, kept and lost customers per category and week, from stored daily summaries."""
+    configure(spark)
+    facts = marts.build_order_facts(cleaning.clean_orders(read_bronze(spark, data_dir)))
+    return summaries.customer_turnover(jobs.publish_daily_customers(facts, Lake.fresh(spark)), days=7)
+
+
+def load_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shifts of prices, quantities and delays between load dates, from stored distributions."""
+    configure(spark)
+    return summaries.load_value_drift(jobs.publish_load_profiles(read_bronze(spark, data_dir), Lake.fresh(spark)))
+
+
+def trace_record_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of every stored, buffered and delivered record once all are loaded."""
+    configure(spark)
+    waiting = read_event_lines(spark, data_dir), read_order_messages(spark, data_dir)
+    return outcomes.trace_record_outcomes(read_bronze(spark, data_dir), *waiting, next_load_time(spark, data_dir))

@@ -27,6 +27,8 @@ LAYERS = {
     "dim_products": "gold",
     "fact_orders": "gold",
     "agg_daily_sales": "gold",
+    "daily_customers": "gold",
+    "load_profiles": "gold",
     "ai_enriched_reviews": "gold",
     "ai_enriched_reviews_export": "exports",
 }
@@ -34,7 +36,7 @@ LAYERS = {
 #: Tables with two folders.
 REPLACED = frozenset({
     "orders_cleaned", "order_history", "dim_products", "fact_orders", "agg_daily_sales", "ai_enriched_reviews",
-    "ai_enriched_reviews_export", "quarantine_event_lines", "review_audits", "sales_changes",
+    "ai_enriched_reviews_export", "quarantine_event_lines", "review_audits", "sales_changes", "daily_customers", "load_profiles",
 })
 #: Those of them that also get a name in the session's catalogue, if the lake has a database there.
 NAMED = ("orders_cleaned", "order_history", "dim_products", "fact_orders", "agg_daily_sales", "ai_enriched_reviews")
