@@ -27,6 +27,8 @@ THRESHOLD = 0.3
 #: At most so many labelled documents of either kind are used for training.
 MAX_PER_LABEL = 3000
 STEPS, BATCH, RATE = 360, 256, 0.02
+#: One labelled text in so many isn't learned from but used to choose the threshold.
+JUDGES = 4
 #: Windows are chosen anew after so many steps.
 RECHOOSE = 60
 #: Words in fewer training documents have no vector of their own.
@@ -79,15 +81,17 @@ def train(texts: list[str], labels: np.ndarray, steps: int = STEPS, seed: int =
         return None
     words, windows, index = _joined(texts)
     filled = np.flatnonzero(np.diff(index))
+    judges = _every_nth(labels, filled, JUDGES)
+    learned = filled[~np.isin(filled, judges)] if len(judges) < len(filled) else filled
     owner = np.repeat(np.arange(len(texts)), np.diff(index))
     in_texts = np.zeros(len(words.hashes) + 1)
-    for a, b in zip(index[:-1], index[1:]):
-        in_texts[np.unique(windows[a:b])] += 1
+    for text in learned:
+        in_texts[np.unique(windows[index[text] : index[text + 1]])] += 1
     hashes, number = np.unique(words.hashes, return_inverse=True)
     counts = np.bincount(number, in_texts[1:], len(hashes))
     network = Network(hashes[counts >= MIN_DOCUMENTS], seed)
     adam, rng = Adam(network, RATE), np.random.default_rng(seed)
-    by_label = [filled[labels[filled] == label] for label in (0, 1)]
+    by_label = [learned[labels[learned] == label] for label in (0, 1)]
     if not len(by_label[0]) or not len(by_label[1]):
         return None
     worst = None
@@ -105,10 +109,16 @@ def train(texts: list[str], labels: np.ndarray, steps: int = STEPS, seed: int =
             chosen = np.where(anywhere, chosen, worst[docs])
         adam.rate = RATE * (1 - step / steps) + RATE / 20
         adam.step(network.gradients(*_part(words, windows[chosen]), labels[docs]))
-    network.shift = _best_threshold(network.text_scores(words, windows, index)[filled], labels[filled])
+    network.shift = _best_threshold(network.text_scores(words, windows, index)[judges], labels[judges])
     return network
 
 
+def _every_nth(labels: np.ndarray, among: np.ndarray, n: int) -> np.ndarray:
+    """Every n-th text of either label; all of them if that leaves a label without one."""
+    parts = [among[labels[among] == label][n - 1 :: n] for label in (0, 1)]
+    return np.sort(np.concatenate(parts)) if len(parts[0]) and len(parts[1]) else among
+
+
 def _best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
     """The logit that tells the labels apart best by F1, in the middle of the gap there."""
     order = np.argsort(-scores)
@@ -119,7 +129,7 @@ def _best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
 
 
 def toxicity_scores(docs: DataFrame, network: Network | None) -> DataFrame:
-    """doc_id and score from 0 to 1 of every document; the best threshold of the training texts stands at `THRESHOLD`."""
+    """doc_id and score from 0 to 1 of every document; the threshold that tells the labels of unlearned texts apart best stands at `THRESHOLD`."""
     base = np.log(THRESHOLD / (1 - THRESHOLD))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -58,7 +58,7 @@ def test_descent_reaches_the_least_loss():
     weights, constant = qc.fit_hinge(texts, labels, ratios, epochs=3000)
     margins = np.array([weights[t] @ qc._unit(ratios[t]) + constant for t in texts]) * np.where(labels == 1, 1, -1)
     each = len(labels) / (2 * np.where(labels == 1, labels.sum(), (1 - labels).sum()))
-    loss = lambda w, c, m: (w @ w + c * c) / 2 + each @ np.maximum(1 - m, 0)
+    loss = lambda w, c, m: (w @ w + c * c) / 2 + each @ np.maximum(1 - m, 0)
     least = loss(weights, constant, margins)
     for _ in range(200):
         w, c = weights + rng.normal(scale=0.02, size=40), constant + rng.normal(scale=0.02)

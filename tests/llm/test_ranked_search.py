@@ -42,7 +42,7 @@ def test_every_query_finds_the_best_documents(spark, tmp_path, monkeypatch, shar
     """Skewed words, many ties, very frequent words in one text, nulls, repeated rows and queries, over several shards."""
     rng = random.Random(3)
     vocabulary = ["the", "The", "naïve", "東京", "a1", *(f"w{i}" for i in range(300))]
-    pick = lambda n: " ".join(rng.choices(vocabulary, [1 / (i + 1) for i in range(len(vocabulary))], k=n))
+    pick = lambda n: " ".join(rng.choices(vocabulary, [1 / (i + 1) for i in range(len(vocabulary))], k=n))
     docs = [(rng.randint(0, 1 << 40), pick(rng.choice([1, 3, 30, 200]))) for _ in range(2500)]
     docs += [(7, "the " * 70_000 + "w5"), (8, None), (9, ""), (10, "--- !"), (None, "w1 w2 w3"), docs[0], *((k, "W1, w2; w3") for k in range(20, 60))]
     queries = [(k, pick(25)) for k in range(30)] + [(50, None), (51, "nowhere"), (52, "w1 w2"), (52, "w3"), (None, "w299 w7"), (53, " ".join(vocabulary))]
@@ -51,7 +51,7 @@ def test_every_query_finds_the_best_documents(spark, tmp_path, monkeypatch, shar
     table = spark.read.parquet(f"{tmp_path}/documents.parquet")
     size = ranked_search.corpus_size(table)
     index = ranked_search.search_index(table, size, shard_docs=shard_docs).persist()
-    key = lambda r: (r[0] is None, r[0] or 0, r[1])
+    key = lambda r: (r[0] is None, r[0] or 0, r[1])
     found = ranked_search.ranked_documents(index, size, spark.read.parquet(f"{tmp_path}/benchmark.parquet"), 10, pass_terms=100)
     assert sorted(map(tuple, found.collect()), key=key) == sorted(brute(docs, queries, 10), key=key)
     if shard_docs > 90:
