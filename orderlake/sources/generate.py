@@ -9,9 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderlake.schemas import EVENT_COLUMNS
 
@@ -48,6 +47,16 @@ def _uuid(seed: int) -> Column:
     )
 
 
+def _numbered(products: DataFrame) -> DataFrame:
+    """Number the products from 0 in the order of their IDs: each task's rows follow on the number of rows in the tasks before it."""
+    # The checkpoint keeps every row in the task whose rows are counted.
+    rows = products.orderBy("product_id").select("*", F.spark_partition_id().alias("_task"), F.monotonically_increasing_id().alias("_row")).checkpoint()
+    tasks = rows.groupBy("_task").agg(F.min("_row").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)  # one row per task
+    shifts = tasks.select("_task", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    return rows.join(shifts, "_task").select(*products.columns, (F.col("_row") + F.col("shift")).alias("_product"))
+
+
 def generate_order_events(
     spark: SparkSession, catalog: DataFrame, n: int, seed: int = 0, start: dt.datetime | None = None,
     span_seconds: int = 86_400,
@@ -62,10 +71,7 @@ def generate_order_events(
     n_products = products.count()
     if n_products == 0:
         raise ValueError("the product catalogue is empty")
-    # Dense numbers in product order: counts per partition, then offsets. Spark broadcasts a catalogue it measures as small.
-    ordered = products.orderBy("product_id")
-    schema = T.StructType([*ordered.schema.fields, T.StructField("_product", T.IntegerType())])
-    indexed = spark.createDataFrame(ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], int(pair[1]))), schema)
+    indexed = _numbered(products)
     reviews = F.array(*[F.struct(F.lit(r).cast("bigint").alias("r"), F.lit(t).alias("t")) for r, t in REVIEWS])
     rows = spark.range(n).select(
         "id",

@@ -65,7 +65,7 @@ def test_next_run_finishes_an_interrupted_move(spark, quarantined, monkeypatch,
 @pytest.mark.parametrize("stop_at", [None, "write_touched_dates", "refresh"])
 def test_erased_customers_leave_no_row(spark, monkeypatch, stop_at):
     lake = Lake.fresh(spark, "test-erase")
-    row = lambda e, o, c, t: {"event_id": e, "order_id": o, "customer_id": c, "category": "a", "quantity": 1, "total_amount": 2.0, "event_timestamp": t, "ingestion_timestamp": t}
+    row = lambda e, o, c, t: {"event_id": e, "order_id": o, "customer_id": c, "category": "a", "quantity": 1, "total_amount": 2.0, "event_timestamp": t, "ingestion_timestamp": t}
     bronze = bronze_rows(spark, [
         row("e1", "o1", "C1", T1), row("e2", "o1", " C-GONE\t", T2), row("e3", "o2", "C-GONE", T3), row("e4", "o3", None, T1), row("e5", "o4", "c-gone", T1),
     ]).withColumn("ingestion_date", F.to_date("ingestion_timestamp"))
