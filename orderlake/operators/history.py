@@ -16,9 +16,11 @@ def order_history(bronze: DataFrame) -> DataFrame:
     load on. A load that repeats the current state opens no version; an older
     state that returns after another one does. Rows with
     ``valid_from <= T`` and ``valid_to`` null or later than T are the cleaned
-    orders as of load time T.
+    orders as of load time T. All steps need an order's rows together, so they
+    are shuffled once, before the states are made.
     """
-    by_load = latest_per_key(drop_incomplete(bronze), ("order_id", "ingestion_timestamp"), version_rank(("event_timestamp", "event_id")))
+    by_order = drop_incomplete(bronze).repartition("order_id")
+    by_load = latest_per_key(by_order, ("order_id", "ingestion_timestamp"), version_rank(("event_timestamp", "event_id")))
     states = normalize_orders(by_load).withColumn(
         "state", F.struct(*[c for c in SILVER_COLUMNS if c not in ("order_id", "ingestion_timestamp")])
     )
