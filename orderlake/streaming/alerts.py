@@ -45,12 +45,10 @@ def start_alert_stream(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         events = judged_events(batch)
-        content, touched = incremental.logged_merge(
-            s, read_or_empty(s, path, events), events, "event_id", ["ingestion_timestamp"], "event_date",
+        incremental.merge_into(
+            s, path, read_or_empty(s, path, events), events, "event_id", ["ingestion_timestamp"], "event_date",
             merge_log(lake, ALERTS, checkpoint_dir, batch_id),
         )
-        if not touched.isEmpty():
-            incremental.write_touched_dates(s, content, touched, path, STORED_COLUMNS, "event_date")
 
     stream = bronze_stream(spark, bronze_src, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)

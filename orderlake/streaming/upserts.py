@@ -43,14 +43,10 @@ def merge_batch_into_silver(batch: DataFrame, lake: Lake, batch_id: int, checkpo
     candidates = incremental.silver_candidates(batch)
     stored = read_or_empty(spark, path, candidates)
     log = merge_log(lake, SILVER, checkpoint_dir, batch_id)
-    content, touched = incremental.logged_merge(
-        spark, stored, candidates, "order_id", incremental.cleaning.VERSION_ORDER, "order_date", log
+    touched = incremental.merge_into(
+        spark, path, stored, candidates, "order_id", incremental.cleaning.VERSION_ORDER, "order_date", log, ("category", "customer_id")
     )
-    if touched.isEmpty():
-        return None
-    incremental.write_touched_dates(spark, content, touched, path, SILVER_COLUMNS, "order_date",
-                                    ("category", "customer_id"))
-    return touched
+    return None if touched.isEmpty() else touched
 
 
 def refresh_daily_for(touched: DataFrame, lake: Lake) -> None:
@@ -64,10 +60,8 @@ def refresh_daily_for(touched: DataFrame, lake: Lake) -> None:
 def refresh_scores_for(touched: DataFrame, lake: Lake) -> None:
     """Rescore every order of the touched dates (scores are stored by order date)."""
     spark = touched.sparkSession
-    silver = spark.read.parquet(lake.path(SILVER)).select(*SILVER_COLUMNS).where(
-        incremental.in_partitions(touched, "order_date")
-    )
-    scored = reviews.enrich_reviews(silver).join(silver.select("order_id", "order_date"), "order_id")
+    silver = spark.read.parquet(lake.path(SILVER)).where(incremental.in_partitions(touched, "order_date"))
+    scored = reviews.score_in_place(reviews.default_review_fields(silver))
     incremental.write_touched_dates(spark, scored, touched, lake.path(SCORES),
                                     [*SCORED_REVIEW_COLUMNS, "order_date"], "order_date")
 
@@ -152,11 +146,9 @@ def start_window_stream(
         )
         stored = read_or_empty(s, events_path, candidates)
         log = merge_log(lake, WINDOWS, checkpoint_dir, batch_id)
-        content, touched = incremental.logged_merge(s, stored, candidates, "event_id", ["ingestion_timestamp"],
-                                                    "event_date", log)
+        touched = incremental.merge_into(s, events_path, stored, candidates, "event_id", ["ingestion_timestamp"], "event_date", log)
         if touched.isEmpty():
             return
-        incremental.write_touched_dates(s, content, touched, events_path, EVENT_STORE_COLUMNS, "event_date")
         store = (
             s.read.parquet(events_path).where(incremental.in_partitions(touched, "event_date"))
             .where(F.col("event_timestamp").isNotNull())

@@ -79,3 +79,14 @@ def test_retry_heals_an_interrupted_merge(spark):
     healed = jobs.merge_orders_incremental(bronze_rows(spark, BATCH), lake)
     rebuilt = cleaning.clean_orders(bronze_rows(spark, BASE + BATCH))
     assert_rows_equal(healed.collect(), rebuilt.collect())
+
+
+def test_a_merge_keeps_no_copy_of_the_table(spark, monkeypatch):
+    """Only the touched dates go to the checkpoint folder, whose files stay until the session's owner removes them."""
+    lake = Lake.fresh(spark, "test-copies")
+    jobs.publish_silver(bronze_rows(spark, BASE), lake)
+    kind, kept = type(spark.range(1)), []
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda self, *args: kept.append(self.columns) or checkpoint(self, *args))
+    jobs.merge_orders_incremental(bronze_rows(spark, BATCH), lake)
+    assert kept and all(columns == ["order_date"] for columns in kept)
