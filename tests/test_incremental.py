@@ -90,3 +90,10 @@ def test_a_merge_keeps_no_copy_of_the_table(spark, monkeypatch):
     monkeypatch.setattr(kind, "checkpoint", lambda self, *args: kept.append(self.columns) or checkpoint(self, *args))
     jobs.merge_orders_incremental(bronze_rows(spark, BATCH), lake)
     assert kept and all(columns == ["order_date"] for columns in kept)
+
+
+def test_history_shuffles_orders_once(spark, capsys):
+    from orderlake.operators.history import order_history
+
+    order_history(bronze_rows(spark, BASE)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
