@@ -57,3 +57,16 @@ def test_jsonl_keeps_microseconds_and_nulls(spark, sf0001):
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert all(_same(x, y) for x, y in zip(g, w)), (g, w)
+
+
+def test_jsonl_is_written_compressed(spark):
+    from orderlake.session import fresh_dir
+    from orderlake.sources.sinks import write_jsonl
+
+    path = fresh_dir(spark, "test-jsonl-size")
+    rows = spark.range(2000).select("id", F.lit("a text that many rows repeat").alias("review_text"))
+    write_jsonl(rows, path)
+    plain = rows.select(F.sum(F.length(F.to_json(F.struct("*"))) + 1)).first()[0]
+    files = spark.read.format("binaryFile").load(path)
+    assert files.agg(F.sum("length")).first()[0] < plain / 5
+    assert spark.read.json(path).select(*rows.columns).exceptAll(rows).isEmpty()

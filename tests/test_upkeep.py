@@ -86,7 +86,7 @@ def test_erased_customers_leave_no_row(spark, monkeypatch, stop_at):
     }
     assert stop_at or found["raw_orders"][0] == 5 and found["orders_cleaned"][0] == 4
     assert spark.read.parquet(lake.path("orders_cleaned")).where("order_id = 'o1'").first().customer_id == "C1"
-    for file in glob.glob(f"{lake.root}/**/*.parquet", recursive=True) + glob.glob(f"{lake.root}/**/*.json", recursive=True):
-        rows = spark.read.json(file) if file.endswith(".json") else spark.read.parquet(file)
+    for file in glob.glob(f"{lake.root}/**/*.parquet", recursive=True) + glob.glob(f"{lake.root}/**/*.json*", recursive=True):
+        rows = spark.read.parquet(file) if file.endswith(".parquet") else spark.read.json(file)
         if "customer_id" in rows.columns:
             assert rows.where("customer_id like '%C-GONE%'").isEmpty(), file
