@@ -164,7 +164,7 @@ def silver_candidates(new_bronze: DataFrame) -> DataFrame:
 
 def write_touched_dates(
     spark: SparkSession, content: DataFrame, touched: DataFrame, path: str, table_columns: list[str],
-    partition_col: str, cluster_by: tuple[str, ...] = (),
+    partition_col: str, cluster_by: tuple[str, ...] = (), by_day: bool = False,
 ) -> None:
     """Overwrite only the touched partitions of a day-partitioned Parquet table.
 
@@ -173,11 +173,14 @@ def write_touched_dates(
     the content may be read from the table itself, without a copy in between.
     A touched partition left empty is cleared with a static
     ``INSERT OVERWRITE ... PARTITION`` of no rows.
+
+    With ``by_day`` the content comes from stored day folders alone, so its rows
+    are sorted but not shuffled.
     """
     new = content.select(*table_columns)
     earlier = set(read_or_empty(spark, path, new).inputFiles())
     (
-        clustered(new, partition_col, cluster_by)
+        (new.sortWithinPartitions(partition_col, *cluster_by) if by_day else clustered(new, partition_col, cluster_by))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

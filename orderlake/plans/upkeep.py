@@ -73,7 +73,8 @@ def erase_customers(spark: SparkSession, lake: Lake, customer_ids: Sequence[str]
     replace_table(audits.join(bronze.where(hit).select("event_id"), "event_id", "left_anti").select(*audits.columns), lake, "review_audits")
     touched = bronze.where(hit).select("ingestion_date").distinct().checkpoint()
     kept = bronze.where(in_partitions(touched, "ingestion_date")).where(~hit)
-    write_touched_dates(spark, kept, touched, lake.path("raw_orders"), STORED_BRONZE_SCHEMA.names, "ingestion_date", BRONZE_CLUSTERING)
+    write_touched_dates(spark, kept, touched, lake.path("raw_orders"), STORED_BRONZE_SCHEMA.names, "ingestion_date", BRONZE_CLUSTERING,
+                        by_day=True)
     jobs.refresh_all(jobs.read_bronze_at(spark, lake).select(*BRONZE_COLUMNS), lake)
     for table in ("review_audits", *jobs.REFRESH_ORDER, "ai_enriched_reviews_export"):
         spark.range(0).write.mode("overwrite").parquet(lake.spare_path(table))
