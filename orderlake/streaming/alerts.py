@@ -4,7 +4,8 @@ Events can be loaded again with other values; the latest-loaded copy decides.
 Each micro-batch merges its events' latest copies into a store by event ID, and
 the alerts are those stored copies that the risk rule flags. So a reload never
 repeats an alert, and a correction can raise or withdraw one, in whatever order
-the copies arrive.
+the copies arrive. Of a copy that isn't flagged, only its ID, load time and date
+are stored: they tell older copies from newer ones, and no alert shows the rest.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ def judged_events(bronze: DataFrame) -> DataFrame:
     hit = suspicious_condition(default_text(F.col("review_text")), default_rating(F.col("rating")))
     latest = cleaning.latest_per_key(bronze, keys=("event_id",), order_by=[F.col("ingestion_timestamp").desc()])
     day = F.coalesce(F.to_date("event_timestamp"), F.lit(NO_EVENT_DATE).cast("date"))
-    return latest.withColumns({"suspicious": hit, "event_date": day}).select(*STORED_COLUMNS)
+    shown = {c: F.when(F.col("suspicious"), F.col(c)) for c in ALERT_COLUMNS if c != "event_id"}
+    return latest.withColumns({"suspicious": hit, "event_date": day}).withColumns(shown).select(*STORED_COLUMNS)
 
 
 def start_alert_stream(

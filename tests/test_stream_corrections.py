@@ -48,6 +48,15 @@ def test_alerts_follow_the_latest_copy(spark, sf0001, tmp_path, latest_first):
     assert [r.event_id for r in alerts.read_alerts(spark, lake).collect()] == ["raised"]
 
 
+def test_only_flagged_events_are_stored_in_full(spark, sf0001):
+    rows = read_bronze(spark, sf0001).where("order_id is not null and event_timestamp is not null").limit(1)
+    calm = rows.withColumns({"event_id": F.lit("calm"), "review_text": F.lit("Nice lamp"), "rating": F.lit(5).cast("bigint")})
+    risky = rows.withColumns({"event_id": F.lit("risky"), "review_text": F.lit("I want a refund, suspicious seller"), "rating": F.lit(1).cast("bigint")})
+    stored = {r.event_id: r.asDict() for r in alerts.judged_events(calm.union(risky)).collect()}
+    assert [c for c, v in stored["calm"].items() if v is not None] == ["event_id", "ingestion_timestamp", "suspicious", "event_date"]
+    assert None not in stored["risky"].values()
+
+
 def test_two_streams_share_a_lake(spark, sf0001, tmp_path):
     src, lake = str(tmp_path / "bronze"), Lake(str(tmp_path / "lake"))
     rows = read_bronze(spark, sf0001).where("order_id is not null").orderBy("event_id").limit(20)
