@@ -50,6 +50,18 @@ def test_file_stream_loads_each_file_once(spark):
     assert sorted(r.event_id for r in bronze.collect()) == ["e1", "e2", "e3", "e4", "e5"]
 
 
+def test_file_stream_sets_up_its_parsing_once(spark, monkeypatch):
+    work, calls, parse = fresh_dir(spark, "test-parse-once"), [], files.ev.parse_event_lines
+    monkeypatch.setattr(files.ev, "parse_event_lines", lambda lines: calls.append(1) or parse(lines))
+    for i in range(3):
+        land(f"{work}/landing", f"{i}.jsonl", ["{broken", event(i)])
+    await_all(files.start_event_file_stream(spark, f"{work}/landing", f"{work}/bronze", f"{work}/quarantine", f"{work}/checkpoint",
+                                            max_files_per_trigger=1))
+    bronze = spark.read.parquet(f"{work}/bronze")
+    assert sorted(r.event_id for r in bronze.collect()) == ["e0", "e1", "e2"]
+    assert bronze.select("load_id").distinct().count() == 3 and len(calls) == 1
+
+
 def test_silver_stream_is_order_independent(spark):
     work = fresh_dir(spark, "test-silver-stream")
     newer = [dict(event_id="e2", order_id="A", category="x", total_amount=2.0,
