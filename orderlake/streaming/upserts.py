@@ -58,12 +58,12 @@ def refresh_daily_for(touched: DataFrame, lake: Lake) -> None:
 
 
 def refresh_scores_for(touched: DataFrame, lake: Lake) -> None:
-    """Rescore every order of the touched dates (scores are stored by order date)."""
+    """Rescore every order of the touched dates (scores are stored by order date, as the orders are)."""
     spark = touched.sparkSession
     silver = spark.read.parquet(lake.path(SILVER)).where(incremental.in_partitions(touched, "order_date"))
     scored = reviews.score_in_place(reviews.default_review_fields(silver))
     incremental.write_touched_dates(spark, scored, touched, lake.path(SCORES),
-                                    [*SCORED_REVIEW_COLUMNS, "order_date"], "order_date")
+                                    [*SCORED_REVIEW_COLUMNS, "order_date"], "order_date", by_day=True)
 
 
 def start_silver_stream(

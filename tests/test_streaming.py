@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from orderlake.operators import cleaning
+from orderlake.operators import cleaning, incremental
 from orderlake.session import fresh_dir
 from orderlake.sources.lake import Lake
 from orderlake.streaming import files, upserts
@@ -86,6 +86,19 @@ def test_silver_stream_is_order_independent(spark):
     assert upserts.read_scores(spark, lake).count() == 2
 
 
+def test_orders_are_rescored_without_a_shuffle(spark, monkeypatch):
+    lake = Lake(fresh_dir(spark, "test-rescoring"))
+    rows = [dict(event_id=f"e{i}", order_id=f"O{i}", review_text="Nice lamp", event_timestamp=ts(f"2024-01-0{i}T10:00:00"),
+                 ingestion_timestamp=ts("2024-01-05T00:00:00")) for i in (1, 2, 3)]
+    touched = upserts.merge_batch_into_silver(bronze_rows(spark, rows), lake, 0)
+    shuffled = []
+    clustered = incremental.clustered
+    monkeypatch.setattr(incremental, "clustered", lambda *args: shuffled.append(1) or clustered(*args))
+    upserts.refresh_scores_for(touched, lake)
+    assert sorted(r.order_id for r in upserts.read_scores(spark, lake).collect()) == ["O1", "O2", "O3"]
+    assert not shuffled
+
+
 def test_rewriting_a_load_replaces_only_its_folders(spark):
     work = fresh_dir(spark, "test-write-load")
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "x int, y string")
